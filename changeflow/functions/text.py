@@ -45,7 +45,7 @@ def strict_long(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``, else NULL."""
     s = _col(c)
-    return F.when(s.rlike("\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike("\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def lower_mac(c: str | Column) -> Column:

@@ -84,3 +84,42 @@ def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     out = joined.select(*[local[c] for c in local.columns],
                         (F.col("_local_n") + F.col("_carried_n")).alias(out_col))
     return out.drop("_local_n", BLOCK)
+
+
+def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+               next_cols: dict[str, str], rank_col: str | None = None,
+               blocks: int | None = None) -> DataFrame:
+    """For every row, values of the next row of the same key in order, and its 1-based rank.
+
+    ``next_cols`` maps a source column to the output column holding the next row's value
+    (NULL for the last row of a key).  Blocks cut on the first order column keep a hot key
+    spread over many tasks: inside a (key, block) ``lead``/``row_number`` do the work, and a
+    per-(key, block) summary supplies the first row of the following block and the number
+    of rows in earlier blocks.
+    """
+    b = with_order_blocks(df, order_cols[0], blocks)
+    w = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols)
+    local = b.withColumn("_last_in_block", F.lead(F.lit(1)).over(w).isNull())
+    for src, out in next_cols.items():
+        local = local.withColumn(out, F.lead(src).over(w))
+    if rank_col:
+        local = local.withColumn("_local_rank", F.row_number().over(w))
+    srcs = list(next_cols)
+    per_block = b.groupBy(*keys, BLOCK).agg(
+        F.count(F.lit(1)).alias("_block_n"),
+        F.min_by(F.struct(*srcs), F.struct(*order_cols)).alias("_first"))
+    wk = Window.partitionBy(*keys).orderBy(BLOCK)
+    summary = per_block.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_k_block"),
+        F.coalesce(F.sum("_block_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_carried_n"),
+        F.lead("_first").over(wk).alias("_next_first"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col(BLOCK) == F.col("_k_block")]
+    joined = local.join(summary, cond, "inner")
+    for src, out in next_cols.items():
+        joined = joined.withColumn(out, F.when(F.col("_last_in_block"), F.col("_next_first").getField(src))
+                                   .otherwise(F.col(out)))
+    if rank_col:
+        joined = joined.withColumn(rank_col, F.col("_local_rank") + F.col("_carried_n"))
+    return joined.drop("_last_in_block", "_local_rank", "_carried_n", "_next_first", "_k_block", BLOCK,
+                       *[f"_k_{k}" for k in keys])
