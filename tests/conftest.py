@@ -67,6 +67,8 @@ def _norm(v):
         return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, Decimal):
         return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
