@@ -16,14 +16,15 @@ def java_split(c: str | Column, sep: str) -> Column:
     Leading and inner empty fields are kept, trailing empty fields are dropped, an empty
     text gives one empty field and a text made only of separators gives none.  NULL stays
     NULL.  (Spark's ``split`` keeps trailing empty fields, so they are stripped first.)
+    The expression has no conditional branches, so a projection evaluates the stripped
+    text once however many fields are read from the result.
     """
     s = _col(c)
     quoted = "\\Q" + sep + "\\E"
     stripped = F.regexp_replace(s, f"(?:{quoted})+\\z", "")
-    return (F.when(s.isNull(), F.lit(None).cast("array<string>"))
-            .when(s == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, quoted, -1)))
+    parts = F.split(stripped, quoted, -1)
+    only_separators = ((stripped == "") & (s != "")).cast("int")
+    return F.slice(parts, 1, F.size(parts) - only_separators)
 
 
 def is_blank(c: str | Column) -> Column:

@@ -20,18 +20,27 @@ def _fields(value: str, sep: str = ","):
     return java_split(F.col(value), sep)
 
 
+def with_fields(lines: DataFrame, value: str = "value", sep: str = ",") -> DataFrame:
+    """Add ``_fields``, the split line, computed once per row.
+
+    The split is produced by a generator over a one-element array: filters on fields read
+    from it cannot be pushed below the generator, so the optimizer does not inline the
+    split into every predicate that reads a field.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(_fields(value, sep).alias("_fields")))))
+
+
 def split_device_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_fields`` (the comma fields) and ``mac``, ``model_name``, ``send_date`` as written.
 
     Lines with fewer than three fields get NULL fields and ``_parsed`` false.
     """
-    fields = _fields(value)
-    parsed = F.size(fields) >= 3
-    return (lines.withColumn("_fields", fields)
-            .withColumn("_parsed", F.coalesce(F.size("_fields") >= 3, F.lit(False)))
-            .withColumn("mac", F.when(F.col("_parsed"), F.col("_fields")[0]))
-            .withColumn("model_name", F.when(F.col("_parsed"), F.col("_fields")[1]))
-            .withColumn("send_date", F.when(F.col("_parsed"), F.col("_fields")[2])))
+    f = F.col("_fields")
+    return (with_fields(lines, value)
+            .withColumn("_parsed", F.coalesce(F.size(f) >= 3, F.lit(False)))
+            .withColumn("mac", F.when(F.col("_parsed"), F.get(f, 0)))
+            .withColumn("model_name", F.when(F.col("_parsed"), F.get(f, 1)))
+            .withColumn("send_date", F.when(F.col("_parsed"), F.get(f, 2))))
 
 
 def parse_device_lines(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -49,9 +58,9 @@ def device_line_reason(value: str = "value"):
     n = F.size(f)
     return (F.when(n < 3, F.lit("too_few_fields"))
             .when(n > 3, F.lit("extra_fields"))
-            .when(~f[0].rlike("\\A[0-9A-Fa-f]{12}\\z"), F.lit("bad_mac"))
-            .when((f[1] == "") | (f[1] == "NULL"), F.lit("bad_model"))
-            .when(strict_date(f[2]).isNull(), F.lit("bad_date")))
+            .when(~F.get(f, 0).rlike("\\A[0-9A-Fa-f]{12}\\z"), F.lit("bad_mac"))
+            .when((F.get(f, 1) == "") | (F.get(f, 1) == "NULL"), F.lit("bad_model"))
+            .when(strict_date(F.get(f, 2)).isNull(), F.lit("bad_date")))
 
 
 def split_event_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -60,14 +69,14 @@ def split_event_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     ``duration`` and ``start_ms`` must be an optional sign then ASCII digits that fit in
     64 bits; a line with fewer than four fields or a bad number is not valid.
     """
-    fields = _fields(value)
-    kept = lines.where(~is_blank(F.col(value))).withColumn("_fields", fields)
-    dur = strict_long(F.col("_fields")[2])
-    start = strict_long(F.col("_fields")[3])
-    enough = F.size("_fields") >= 4
+    kept = with_fields(lines.where(~is_blank(F.col(value))), value)
+    f = F.col("_fields")
+    dur = strict_long(F.get(f, 2))
+    start = strict_long(F.get(f, 3))
+    enough = F.size(f) >= 4
     return (kept
-            .withColumn("id", F.when(enough, F.col("_fields")[0]))
-            .withColumn("type", F.when(enough, F.col("_fields")[1]))
+            .withColumn("id", F.when(enough, F.get(f, 0)))
+            .withColumn("type", F.when(enough, F.get(f, 1)))
             .withColumn("duration", F.when(enough, dur))
             .withColumn("start_ms", F.when(enough, start))
             .withColumn("_valid", enough & F.col("duration").isNotNull() & F.col("start_ms").isNotNull())
