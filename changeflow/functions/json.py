@@ -21,14 +21,14 @@ def values_differ(a: Column, b: Column) -> Column:
 
     Absent differs from present (even from JSON null); numbers compare by value (1.5 and
     1.50 are equal); everything else compares by its JSON text, so strings compare exactly.
+    Equal JSON text settles most pairs before any numeric conversion is tried.
     """
-    both = a.isNotNull() & b.isNotNull()
-    numeric = _is_number(a) & _is_number(b)
-    num_differ = (F.try_variant_get(a, "$", "double") != F.try_variant_get(b, "$", "double"))
     dec_a = F.try_variant_get(a, "$", "decimal(38,10)")
     dec_b = F.try_variant_get(b, "$", "decimal(38,10)")
-    exact_differ = F.when(dec_a.isNotNull() & dec_b.isNotNull(), dec_a != dec_b).otherwise(num_differ)
+    same_number = F.when(dec_a.isNotNull() & dec_b.isNotNull(), dec_a == dec_b).otherwise(
+        F.try_variant_get(a, "$", "double") == F.try_variant_get(b, "$", "double"))
     return (F.when(a.isNull() & b.isNull(), F.lit(False))
-            .when(~both, F.lit(True))
-            .when(numeric, exact_differ)
-            .otherwise(F.to_json(a) != F.to_json(b)))
+            .when(a.isNull() | b.isNull(), F.lit(True))
+            .when(F.to_json(a) == F.to_json(b), F.lit(False))
+            .when(_is_number(a) & _is_number(b), ~F.coalesce(same_number, F.lit(False)))
+            .otherwise(F.lit(True)))

@@ -19,15 +19,19 @@ from changeflow.functions.cdc import (
 RESERVED_FIELDS = ("_op", "_pos", "_sec")
 
 
-def distinct_deliveries(envelopes: DataFrame) -> DataFrame:
+def distinct_deliveries(envelopes: DataFrame, key: str = "seq") -> DataFrame:
     """One row per delivery ``seq``.
 
-    Rows sharing a ``seq`` are exact copies, so a plain ``distinct`` over the projected
-    columns removes them.  That keeps the aggregation a hash aggregate (strings as keys)
-    with a map-side pre-aggregation, and the shuffle on the whole row spreads evenly even
-    when one table key is hot.
+    Rows sharing a ``seq`` are exact copies, so grouping by ``seq`` alone and keeping any
+    copy is enough.  Hashing the 8-byte key (not the whole row with its JSON images) keeps
+    the aggregation cheap, the map-side partial aggregation drops copies before the
+    shuffle, and partitioning on ``seq`` spreads evenly even when one table key is hot.
     """
-    return envelopes.distinct()
+    others = [c for c in envelopes.columns if c != key]
+    if not others:
+        return envelopes.distinct()
+    once = envelopes.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others])
+    return once.select(*envelopes.columns)
 
 
 def drop_tombstones(envelopes: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def dedupe_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     earliest = (with_source.groupBy(*CHANGE_IDENTITY)
                 .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_first"))
                 .select("_first.*"))
-    sourceless = rows.where(F.col("source").isNull()).distinct()
+    sourceless = env.distinct_deliveries(rows.where(F.col("source").isNull()))
     return earliest.unionByName(sourceless)
 
 
@@ -150,10 +150,10 @@ def log_changes_resent(spark: SparkSession, data_dir: str) -> DataFrame:
                 .where(F.col("copies") > 1)
                 .select(F.lit("same_seq").alias("kind"), "seq", "copies",
                         F.lit(None).cast("bigint").alias("spread_ms")))
-    once = rows.where(F.col("source").isNotNull()).select(
+    once = env.distinct_deliveries(rows.where(F.col("source").isNotNull()).select(
         "seq", "ts_ms", "op", "before", "after", F.col("source.db").alias("_db"),
         F.col("source.table").alias("_tbl"), F.col("source.file").alias("_file"),
-        F.col("source.pos").alias("_pos"), F.col("source.row").alias("_row")).distinct()
+        F.col("source.pos").alias("_pos"), F.col("source.row").alias("_row")))
     resent = (once.groupBy(*CHANGE_IDENTITY)
               .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("copies"),
                    (F.max("ts_ms") - F.min("ts_ms")).alias("spread_ms"))

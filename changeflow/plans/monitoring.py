@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.cdc import file_number, image_id, is_snapshot_read
 from changeflow.functions.json import image_fields, values_differ
 from changeflow.functions.time import ms_to_timestamp, ms_to_utc_date, window_start_ms
+from changeflow.operators.envelopes import distinct_deliveries
 from changeflow.operators.ordered import running_max_before
 from changeflow.plans.changes import envelopes
 
@@ -30,19 +31,19 @@ def _db_tbl():
 
 def change_volume_by_table_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes and image bytes per table, op and commit hour."""
-    rows = _sourced(spark, data_dir).select(
+    rows = distinct_deliveries(_sourced(spark, data_dir).select(
         "seq", *_db_tbl(), "op",
         ms_to_timestamp(window_start_ms("source.ts_ms", HOUR_MS)).alias("hour_start"),
         (F.coalesce(F.octet_length("before"), F.lit(0)) + F.coalesce(F.octet_length("after"), F.lit(0)))
-        .cast("bigint").alias("_bytes")).distinct()
+        .cast("bigint").alias("_bytes")))
     return rows.groupBy("db", "tbl", "op", "hour_start").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_bytes").cast("bigint").alias("images_bytes"))
 
 
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_sourced(spark, data_dir).where(F.col("ts_ms").isNotNull())
-            .select("seq", *_db_tbl(), (F.col("ts_ms") - F.col("source.ts_ms")).alias("lag_ms"))
-            .distinct())
+    return distinct_deliveries(
+        _sourced(spark, data_dir).where(F.col("ts_ms").isNotNull())
+        .select("seq", *_db_tbl(), (F.col("ts_ms") - F.col("source.ts_ms")).alias("lag_ms")))
 
 
 def nearest_rank(values: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
@@ -81,11 +82,11 @@ def capture_lag_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
 
 def _ordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-snapshot changes with a source, once per seq, with log coordinates."""
-    return (_sourced(spark, data_dir).where(~is_snapshot_read())
-            .select("seq", *_db_tbl(), "op", "before", "after",
-                    file_number("source.file").alias("file_seq"), F.col("source.pos").alias("pos"),
-                    F.col("source.row").alias("row"), F.col("source.ts_ms").alias("commit_ms"))
-            .distinct())
+    return distinct_deliveries(
+        _sourced(spark, data_dir).where(~is_snapshot_read())
+        .select("seq", *_db_tbl(), "op", "before", "after",
+                file_number("source.file").alias("file_seq"), F.col("source.pos").alias("pos"),
+                F.col("source.row").alias("row"), F.col("source.ts_ms").alias("commit_ms")))
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +102,11 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields carried by each table's images per commit day."""
-    rows = _sourced(spark, data_dir).select(
-        "seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after").distinct()
-    b, a = image_fields("before"), image_fields("after")
-    keys = F.array_union(F.coalesce(F.map_keys(b), F.array().cast("array<string>")),
-                         F.coalesce(F.map_keys(a), F.array().cast("array<string>")))
-    fields = rows.select("db", "tbl", "commit_ms", b.alias("_b"), a.alias("_a"),
-                         F.explode(keys).alias("field"))
+    rows = distinct_deliveries(_sourced(spark, data_dir).select(
+        "seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after"))
+    parsed = _parsed_images(rows, ["db", "tbl", "commit_ms"])
+    fields = parsed.select("db", "tbl", "commit_ms", "_b", "_a", F.explode(_all_keys()).alias("field"))
+
     def null_or_absent(m):
         v = F.try_element_at(F.col(m), F.col("field"))
         return v.isNull() | F.is_variant_null(v)
@@ -118,6 +117,16 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("commit_ms").alias("first_seen_ms"))
 
 
+def _parsed_images(rows: DataFrame, keep: list) -> DataFrame:
+    """Both images parsed once each into ``_b`` / ``_a`` (``map<string, variant>``)."""
+    return rows.select(*keep, image_fields("before").alias("_b"), image_fields("after").alias("_a"))
+
+
+def _all_keys():
+    empty = F.array().cast("array<string>")
+    return F.array_union(F.coalesce(F.map_keys("_b"), empty), F.coalesce(F.map_keys("_a"), empty))
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.coalesce(image_id("after"), image_id("before")))
 
@@ -154,48 +163,50 @@ def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_sourced(spark, data_dir)
-            .where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull())
-            .select("seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after")
-            .distinct())
+    return distinct_deliveries(
+        _sourced(spark, data_dir)
+        .where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull())
+        .select("seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after"))
 
 
 def row_image_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per update, each field whose value differs between the before and after images."""
-    rows = _updates(spark, data_dir)
-    b, a = image_fields("before"), image_fields("after")
-    keys = F.array_union(F.coalesce(F.map_keys(b), F.array().cast("array<string>")),
-                         F.coalesce(F.map_keys(a), F.array().cast("array<string>")))
-    fields = rows.select("seq", "db", "tbl", image_id("after").alias("id"), b.alias("_b"), a.alias("_a"),
-                         F.explode(keys).alias("field"))
-    old = F.try_element_at(F.col("_b"), F.col("field"))
-    new = F.try_element_at(F.col("_a"), F.col("field"))
-    changed = fields.where(values_differ(old, new))
-    return changed.select("seq", "db", "tbl", "id", "field",
-                          F.to_json(old).alias("old_value"), F.to_json(new).alias("new_value"))
+    """Per update, each field whose value differs between the before and after images.
+
+    The changed fields are picked per update with a higher-order ``filter`` over the union
+    of both images' keys, so only changed fields become rows (the parsed images are not
+    copied onto every field).
+    """
+    rows = _updates(spark, data_dir).withColumn("id", image_id("after"))
+    parsed = _parsed_images(rows, ["seq", "db", "tbl", "id"])
+
+    def old(k):
+        return F.try_element_at(F.col("_b"), k)
+
+    def new(k):
+        return F.try_element_at(F.col("_a"), k)
+    changed = F.filter(_all_keys(), lambda k: values_differ(old(k), new(k)))
+    entries = F.transform(changed, lambda k: F.struct(
+        k.alias("field"), F.to_json(old(k)).alias("old_value"), F.to_json(new(k)).alias("new_value")))
+    return parsed.select("seq", "db", "tbl", "id", F.inline(entries))
 
 
 def noop_updates(spark: SparkSession, data_dir: str, ignore: str = "update_time") -> DataFrame:
     """Updates per table and day, and how many change nothing but ``ignore``."""
-    rows = _updates(spark, data_dir)
-    b, a = image_fields("before"), image_fields("after")
-    keys = F.array_union(F.coalesce(F.map_keys(b), F.array().cast("array<string>")),
-                         F.coalesce(F.map_keys(a), F.array().cast("array<string>")))
-    per = rows.select("db", "tbl", ms_to_utc_date("commit_ms").alias("day"), b.alias("_b"), a.alias("_a"),
-                      keys.alias("_keys"))
-    changed = F.exists(F.array_remove(F.col("_keys"), ignore),
+    rows = _updates(spark, data_dir).withColumn("day", ms_to_utc_date("commit_ms"))
+    parsed = _parsed_images(rows, ["db", "tbl", "day"])
+    changed = F.exists(F.array_remove(_all_keys(), ignore),
                        lambda k: values_differ(F.try_element_at(F.col("_b"), k),
                                                F.try_element_at(F.col("_a"), k)))
     noop = F.col("_b").isNotNull() & F.col("_a").isNotNull() & ~changed
-    return per.groupBy("db", "tbl", "day").agg(
+    return parsed.groupBy("db", "tbl", "day").agg(
         F.count(F.lit(1)).alias("updates"), F.count(F.when(noop, 1)).alias("noop_updates"))
 
 
 def log_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, positions, commit times and tables per database log file."""
-    rows = _sourced(spark, data_dir).select(
+    rows = distinct_deliveries(_sourced(spark, data_dir).select(
         "seq", F.col("source.file").alias("file"), *_db_tbl(), F.col("source.pos").alias("pos"),
-        F.col("source.ts_ms").alias("commit_ms"), is_snapshot_read().alias("_snap")).distinct()
+        F.col("source.ts_ms").alias("commit_ms"), is_snapshot_read().alias("_snap")))
     return rows.groupBy("file").agg(
         F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"),
         F.min("commit_ms").alias("first_commit_ms"), F.max("commit_ms").alias("last_commit_ms"),
@@ -207,9 +218,9 @@ def log_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, the furthest log position consumed and the largest seq seen there."""
-    rows = _sourced(spark, data_dir).select(
+    rows = distinct_deliveries(_sourced(spark, data_dir).select(
         "seq", *_db_tbl(), F.col("source.file").alias("file"), file_number("source.file").alias("_fs"),
-        F.col("source.pos").alias("pos"), F.col("source.row").alias("row")).distinct()
+        F.col("source.pos").alias("pos"), F.col("source.row").alias("row")))
     best = F.max(F.struct("_fs", "pos", "row", "seq", "file"))
     return rows.groupBy("db", "tbl").agg(best.alias("_b"), F.count(F.lit(1)).alias("n")).select(
         "db", "tbl", F.col("_b.file").alias("file"), F.col("_b.pos").alias("pos"),
