@@ -75,3 +75,23 @@ def snapshot_merge_sql(prev_dt: str = "2024-03-02", dt: str = "2024-03-03",
 
 DAILY_SNAPSHOT_MERGE_SQL = snapshot_merge_sql()
 REFERENCE_ORDER_MERGE_SQL = snapshot_merge_sql(order=POSITION_ORDER_SQL)
+
+
+# One day of the backfill chain: the table ``prev`` (the day before) merged with the
+# package changes committed inside UTC day {day}.
+BACKFILL_DAY_SQL = """
+WITH latest AS (
+  SELECT * FROM ({latest}) WHERE commit_day = DATE '{day}'
+), j AS (SELECT s.*, d._op AS d_op, d.image FROM prev s FULL OUTER JOIN latest d ON s.id = d.id)
+SELECT {snap_fields}, '{day}' AS dt FROM j AS s WHERE d_op IS NULL
+UNION ALL
+SELECT {fields}, '{day}' AS dt FROM j AS d WHERE d.d_op IN ('INSERT', 'UPDATE')
+"""
+
+
+def backfill_day_sql(day: str) -> str:
+    latest = PACKAGE_LATEST_CHANGES_SQL.replace(
+        "source.pos AS _pos, source.\"row\" AS _row",
+        "source.pos AS _pos, source.\"row\" AS _row, CAST(make_timestamp(source.ts_ms * 1000) AS DATE) AS commit_day"
+    ).replace("PARTITION BY id ORDER BY", "PARTITION BY id, commit_day ORDER BY").format(order=LOG_ORDER_SQL)
+    return BACKFILL_DAY_SQL.format(latest=latest, day=day, fields=_FIELDS, snap_fields=_SNAP_FIELDS)

@@ -12,3 +12,23 @@ def test_daily_merge_matches_sql(spark, sf_dir):
 
 def test_reference_order_merge_matches_sql(spark, sf_dir):
     assert_same(merge_reference_order(spark, sf_dir), duck(sf_dir), REFERENCE_ORDER_MERGE_SQL)
+
+
+def test_backfill_matches_day_by_day_sql(spark, data_root):
+    import os
+    from conftest import rows_of, sql_rows
+    from changeflow.plans.snapshot_merge import backfill_daily_snapshots
+    from changeflow.plans.snapshot_merge_sql import backfill_day_sql
+    data_dir = os.path.join(data_root, "odd")
+    con = duck(data_dir)
+    con.execute("CREATE TABLE prev AS SELECT * EXCLUDE (dt) FROM package_snapshot WHERE dt = '2024-03-02'")
+    want = []
+    for i in range(3, 10):
+        day = f"2024-03-{i:02d}"
+        con.execute(f"CREATE TABLE next AS {backfill_day_sql(day)}")
+        want += sql_rows(con, "SELECT * FROM next")
+        con.execute("DROP TABLE prev")
+        con.execute("CREATE TABLE prev AS SELECT * EXCLUDE (dt) FROM next")
+        con.execute("DROP TABLE next")
+    got = rows_of(backfill_daily_snapshots(spark, data_dir))
+    assert len(got) == len(want) and got == sorted(want, key=repr)
