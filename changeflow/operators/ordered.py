@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
+KEY_BLOCK = "_key_block"
 
 
 def _block_count(df: DataFrame, blocks: int | None) -> int:
@@ -69,21 +70,20 @@ def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
     The first order column is cut into blocks, so a hot key is counted by many tasks: each
     counts inside its (key, block), and the counts of earlier blocks of the key are added
-    from a per-(key, block) summary.
+    from a per-(key, block) summary.  The (key, block) pair is one struct column, so the
+    per-row side stays partitioned as its window left it and NULL keys match each other.
     """
-    b = with_order_blocks(df, order_cols[0], blocks)
-    within = (Window.partitionBy(*keys, BLOCK).orderBy(*order_cols)
+    b = with_order_blocks(df, order_cols[0], blocks).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
+    within = (Window.partitionBy(KEY_BLOCK).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_local_n", F.count(F.lit(1)).over(within))
-    per_block = b.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_block_n"))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(*keys, BLOCK, F.coalesce(F.sum("_block_n").over(earlier), F.lit(0))
-                               .alias("_carried_n"))
-    cond = [local[k].eqNullSafe(carried[k]) for k in keys] + [local[BLOCK] == carried[BLOCK]]
-    joined = local.join(carried, cond, "inner")
-    out = joined.select(*[local[c] for c in local.columns],
-                        (F.col("_local_n") + F.col("_carried_n")).alias(out_col))
-    return out.drop("_local_n", BLOCK)
+    per_block = b.groupBy(KEY_BLOCK).agg(F.count(F.lit(1)).alias("_block_n"))
+    earlier = (Window.partitionBy(*[F.col(KEY_BLOCK).getField(k) for k in keys])
+               .orderBy(F.col(KEY_BLOCK).getField(BLOCK)).rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_block.select(KEY_BLOCK, F.coalesce(F.sum("_block_n").over(earlier), F.lit(0)).alias("_carried_n"))
+    joined = local.join(carried, KEY_BLOCK, "inner")
+    return (joined.withColumn(out_col, F.col("_local_n") + F.col("_carried_n"))
+            .drop("_local_n", "_carried_n", BLOCK, KEY_BLOCK))
 
 
 def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
@@ -97,29 +97,28 @@ def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     per-(key, block) summary supplies the first row of the following block and the number
     of rows in earlier blocks.
     """
-    b = with_order_blocks(df, order_cols[0], blocks)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols)
+    b = with_order_blocks(df, order_cols[0], blocks).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
+    w = Window.partitionBy(KEY_BLOCK).orderBy(*order_cols)
     local = b.withColumn("_last_in_block", F.lead(F.lit(1)).over(w).isNull())
     for src, out in next_cols.items():
         local = local.withColumn(out, F.lead(src).over(w))
     if rank_col:
         local = local.withColumn("_local_rank", F.row_number().over(w))
     srcs = list(next_cols)
-    per_block = b.groupBy(*keys, BLOCK).agg(
+    per_block = b.groupBy(KEY_BLOCK).agg(
         F.count(F.lit(1)).alias("_block_n"),
         F.min_by(F.struct(*srcs), F.struct(*order_cols)).alias("_first"))
-    wk = Window.partitionBy(*keys).orderBy(BLOCK)
+    wk = (Window.partitionBy(*[F.col(KEY_BLOCK).getField(k) for k in keys])
+          .orderBy(F.col(KEY_BLOCK).getField(BLOCK)))
     summary = per_block.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BLOCK).alias("_k_block"),
+        KEY_BLOCK,
         F.coalesce(F.sum("_block_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_carried_n"),
         F.lead("_first").over(wk).alias("_next_first"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col(BLOCK) == F.col("_k_block")]
-    joined = local.join(summary, cond, "inner")
+    joined = local.join(summary, KEY_BLOCK, "inner")
     for src, out in next_cols.items():
         joined = joined.withColumn(out, F.when(F.col("_last_in_block"), F.col("_next_first").getField(src))
                                    .otherwise(F.col(out)))
     if rank_col:
         joined = joined.withColumn(rank_col, F.col("_local_rank") + F.col("_carried_n"))
-    return joined.drop("_last_in_block", "_local_rank", "_carried_n", "_next_first", "_k_block", BLOCK,
-                       *[f"_k_{k}" for k in keys])
+    return joined.drop("_last_in_block", "_local_rank", "_carried_n", "_next_first", BLOCK, KEY_BLOCK)
