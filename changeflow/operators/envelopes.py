@@ -122,3 +122,13 @@ def export_json(changes: DataFrame, image: str = "image") -> Column:
         F.lit("_sec"), F.col("_sec").cast("variant"),
     )
     return F.to_json(F.map_concat(meta, kept))
+
+
+def project_by_schema(rows: DataFrame, field_names) -> DataFrame:
+    """Select a record type's fields by name, leaving out an ``op`` field in any letter case.
+
+    The operation travels separately (as the change label), so a record type that declares
+    it does not select it twice.
+    """
+    names = [n for n in field_names if n.lower() != "op"]
+    return rows.select(*names)

@@ -68,3 +68,21 @@ def write_topic_records(rows: DataFrame, path: str, mode: str = "append") -> str
     rows.select("topic", "key", "value", *[c for c in rows.columns if c not in ("topic", "key", "value")]) \
         .write.mode(mode).partitionBy("topic").parquet(path)
     return path
+
+
+def write_labelled(rows: DataFrame, root: str, label: str, batch_id: int | None = None) -> str:
+    """Write a job's result under ``label=<label>`` (and ``batch=<id>`` for stream batches).
+
+    Overwriting that one folder makes a replayed micro-batch land exactly once.
+    """
+    path = f"{root.rstrip('/')}/label={label}"
+    if batch_id is not None:
+        path = f"{path}/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return path
+
+
+def store_offsets(offsets: DataFrame, path: str) -> str:
+    """Store resume offsets (one row per table) where a restarted capture reads them."""
+    offsets.coalesce(1).write.mode("overwrite").parquet(path)
+    return path

@@ -92,3 +92,32 @@ def deliver_topics(spark: SparkSession, data_dir: str, out_root: str | None = No
     run(writer, f"{root}/checkpoint/topics", available_now, trigger_interval)
     return spark.read.schema("seq BIGINT, key BINARY, value BINARY, topic STRING").parquet(f"{root}/topics") \
         .select("seq", "topic", "key", "value").distinct()
+
+
+def retract_report(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                   table: str = "shop.package_info", label: str = "package_info",
+                   max_files_per_trigger: int | None = None, available_now: bool = True,
+                   trigger_interval: str = "60 seconds") -> DataFrame:
+    """Additions and retractions of a table as BEL-separated lines in a labelled result table.
+
+    Each micro-batch lands in ``<out_root>/result/label=<label>/batch=<id>`` (overwritten on
+    replay), so the table holds every line once.
+    """
+    from changeflow.operators import envelopes as env
+    from changeflow.operators.retract import delimited, retractions
+    from changeflow.plans.capture import PACKAGE_PROJECTION
+    from changeflow.plans.changes import split_table_name
+    from changeflow.sinks.files import write_labelled
+
+    root = _root(spark, out_root, "cdc_retract_report")
+    db, name = split_table_name(table)
+    rows = env.drop_tombstones(env.for_table(_once(spark, data_dir, max_files_per_trigger), db, name))
+    cols = [c.strip().split(" ")[0] for c in PACKAGE_PROJECTION.split(",")]
+    out = retractions(rows, PACKAGE_PROJECTION).select("seq", "idx", "op", *cols,
+                                                        delimited(["op", *cols]).alias("line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_labelled(batch, f"{root}/result", label, batch_id)
+
+    run(out.writeStream.foreachBatch(write), f"{root}/checkpoint", available_now, trigger_interval)
+    return spark.read.parquet(f"{root}/result").where(F.col("label") == label).drop("label", "batch")

@@ -66,3 +66,25 @@ def test_package_state_upsert_equals_batch_state(spark, data_root, scratch):
     # Running again with nothing new leaves the state as it is.
     again = jobs.package_state_upsert(spark, landing, out_root=out)
     assert rows_of(again) == rows_of(streamed)
+
+
+def test_running_counts_continue_across_restart(spark, data_root, scratch):
+    from changeflow.plans import devices, words
+    from changeflow.streaming import running
+    src = os.path.join(data_root, "odd")
+    for table, job, batch in (("text_lines", running.word_running_count, words.running_word_count),
+                              ("device_lines", running.device_running_count, devices.running_model_count)):
+        landing = os.path.join(scratch, table, "landing")
+        land_rest = _land_in_two_parts(spark, src, landing, table)
+        out = os.path.join(scratch, table, "job")
+        job(spark, landing, out_root=out)
+        land_rest()
+        streamed = job(spark, landing, out_root=out)
+        want = batch(spark, src)
+        assert rows_of(streamed) == rows_of(want.select(*streamed.columns))
+
+
+def test_retract_report_stream_equals_batch(spark, sf_dir):
+    from changeflow.plans import capture as batch_capture
+    from changeflow.streaming import capture
+    assert rows_of(capture.retract_report(spark, sf_dir)) == rows_of(batch_capture.retract_report(spark, sf_dir))
