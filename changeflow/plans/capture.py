@@ -124,7 +124,7 @@ def quarantine_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANGE_IDENTITY = ("op", "before", "after", "_db", "_tbl", "_file", "_pos", "_row")
 
 
-def dedupe_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_envelopes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The change log without repeated deliveries: exact copies and re-sent copies.
 
     Re-sent copies share the change identity; the earliest delivery (smallest seq) is kept.
@@ -140,7 +140,11 @@ def dedupe_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_first"))
                 .select("_first.*"))
     sourceless = env.distinct_deliveries(rows.where(F.col("source").isNull()))
-    return earliest.unionByName(sourceless)
+    cleaned = earliest.unionByName(sourceless)
+    if out_path:
+        cleaned.write.mode("overwrite").parquet(out_path)
+        return spark.read.parquet(out_path)
+    return cleaned
 
 
 def log_changes_resent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +180,12 @@ def retract_report(spark: SparkSession, data_dir: str, table: str = "shop.packag
     out = retractions(rows, projection)
     cols = [c.strip().split(" ")[0] for c in projection.split(",")]
     return out.select("seq", "idx", "op", *cols, delimited(["op", *cols]).alias("line"))
+
+
+def write_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> tuple[str, str]:
+    """Split the change log: usable envelopes to ``<out_root>/passed`` unchanged, the rest
+    whole (every column plus ``reason``) to ``<out_root>/quarantine``.  Returns both paths."""
+    passed, bad = env.split_quarantine(envelopes(spark, data_dir), snapshot_aware=True)
+    passed.write.mode("overwrite").parquet(f"{out_root}/passed")
+    bad.write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    return f"{out_root}/passed", f"{out_root}/quarantine"

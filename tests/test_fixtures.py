@@ -131,3 +131,34 @@ def test_partition_publish_keeps_other_days_and_reruns(spark, small_dir, scratch
     out = snapshot_merge.daily_snapshot_merge(spark, empty_dir, table_root=root)
     assert out.count() == 0
     assert read_partitions(spark, root, schema, "dt", ["2024-03-03"]).count() == 0
+
+
+def test_quarantine_split_keeps_every_envelope_once(spark, small_dir, scratch):
+    passed, bad = capture.write_quarantine(spark, small_dir, os.path.join(scratch, "q"))
+    total = spark.read.parquet(os.path.join(small_dir, "change_envelopes.parquet")).count()
+    p, b = spark.read.parquet(passed), spark.read.parquet(bad)
+    assert p.count() + b.count() == total and "reason" in b.columns and b.where("reason IS NULL").count() == 0
+
+
+def test_capture_resumes_from_stored_offsets(spark, small_dir, scratch):
+    from changeflow.plans import monitoring
+    from changeflow.sinks.files import store_offsets
+    from changeflow.sources.landed import read_resume_offset
+    path = store_offsets(capture.snapshot_end_offset(spark, small_dir), os.path.join(scratch, "offsets"))
+    start = read_resume_offset(spark, path, "shop", "package_info")
+    assert start is not None
+    resumed = capture.capture_package_changes(spark, small_dir, start=start)
+    assert resumed.where("_op = 'SNAPSHOT'").count() == 0 and resumed.count() > 0
+    stored = store_offsets(monitoring.resume_offsets(spark, small_dir), os.path.join(scratch, "resume"))
+    assert read_resume_offset(spark, stored, "shop", "package_order") is not None
+
+
+def test_landed_changes_read_back_typed(spark, small_dir, scratch):
+    from pyspark.sql.types import StructType
+    from changeflow.sinks.files import write_json_lines
+    from changeflow.sources.landed import read_landed_changes
+    records = capture.capture_package_changes(spark, small_dir)
+    path = write_json_lines(records, os.path.join(scratch, "landed"), mode="overwrite")
+    typed = read_landed_changes(spark, path, StructType.fromDDL("id BIGINT, name STRING, update_time BIGINT"))
+    assert typed.count() == records.count()
+    assert typed.where("_op IS NULL OR _sec IS NULL").count() == 0
