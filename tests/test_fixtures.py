@@ -144,10 +144,12 @@ def test_capture_resumes_from_stored_offsets(spark, small_dir, scratch):
     from changeflow.plans import monitoring
     from changeflow.sinks.files import store_offsets
     from changeflow.sources.landed import read_resume_offset
-    path = store_offsets(capture.snapshot_end_offset(spark, small_dir), os.path.join(scratch, "offsets"))
-    start = read_resume_offset(spark, path, "shop", "package_info")
-    assert start is not None
-    resumed = capture.capture_package_changes(spark, small_dir, start=start)
+    ends = capture.snapshot_end_offset(spark, small_dir)
+    path = store_offsets(ends, os.path.join(scratch, "offsets"))
+    first = ends.first()
+    start = read_resume_offset(spark, path, first.db, first.tbl)
+    assert start == (first.file, first.pos)
+    resumed = capture.capture_package_changes(spark, small_dir, table=f"{first.db}.{first.tbl}", start=start)
     assert resumed.where("_op = 'SNAPSHOT'").count() == 0 and resumed.count() > 0
     stored = store_offsets(monitoring.resume_offsets(spark, small_dir), os.path.join(scratch, "resume"))
     assert read_resume_offset(spark, stored, "shop", "package_order") is not None
