@@ -42,6 +42,9 @@ def with_order_blocks(df: DataFrame, order_col: str, blocks: int | None = None)
     probs = [i / n for i in range(1, n)]
     bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
     splits = [float("-inf")] + sorted({float(b) for b in bounds if b is not None}) + [float("inf")]
+    if len(splits) < 3:
+        # One block (a single value, or one block asked for): nothing to cut.
+        return df.withColumn(BLOCK, F.lit(0))
     bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol=BLOCK, handleInvalid="keep")
     return bucketizer.transform(df).withColumn(BLOCK, F.col(BLOCK).cast("int"))
 
