@@ -88,3 +88,23 @@ def test_retract_report_stream_equals_batch(spark, sf_dir):
     from changeflow.plans import capture as batch_capture
     from changeflow.streaming import capture
     assert rows_of(capture.retract_report(spark, sf_dir)) == rows_of(batch_capture.retract_report(spark, sf_dir))
+
+
+def test_spark_watermark_windows_batch_by_batch(spark, scratch):
+    """Event rows land one file per micro-batch (made-up events); Spark's watermark decides."""
+    from datetime import datetime
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "job")
+    batches = [[(1, "a,x,1,101000"), (2, "b,x,2,107999")], [(3, "c,x,50,100500"), (4, "d,x,50,100100"),
+               (5, "e,y,7,104999")], [(6, "f,x,3,108000")], [(7, "g,x,99,104000")]]
+    target = os.path.join(landing, "event_lines.parquet")
+    result = None
+    for rows in batches:
+        df = spark.createDataFrame([(s, datetime(2024, 3, 3, 0, 0, s), v) for s, v in rows],
+                                   "seq bigint, arrival_ts timestamp, value string")
+        df.coalesce(1).write.mode("append").parquet(target)
+        result = jobs.periodic_watermark_longest(spark, landing, out_root=out)
+    emitted = {(r.type, r.id) for r in result.collect()}
+    # [100000, 105000) closed with c (ties go to the first arrival) and e; g came too late;
+    # [105000, 110000) is still open, so f is not emitted yet.
+    assert emitted == {("x", "c"), ("y", "e")}
