@@ -67,26 +67,36 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
             .drop("_local_max", "_carried_max", BLOCK))
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], out_col: str,
-                  blocks: int | None = None) -> DataFrame:
-    """Add ``out_col``: rows with the same ``keys`` up to and including this one in order.
-
-    The first order column is cut into blocks, so a hot key is counted by many tasks: each
-    counts inside its (key, block), and the counts of earlier blocks of the key are added
-    from a per-(key, block) summary.  The (key, block) pair is one struct column, so the
-    per-row side stays partitioned as its window left it and NULL keys match each other.
+def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value_col: str,
+                out_col: str, blocks: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows with the same ``keys`` up to and
+    including this one in order.
+
+    The first order column is cut into blocks, so a hot key is summed by many tasks: each
+    sums inside its (key, block), and the sums of earlier blocks of the key are added from
+    a per-(key, block) summary.  The (key, block) pair is one struct column, so the per-row
+    side stays partitioned as its window left it and NULL keys match each other.
     """
     b = with_order_blocks(df, order_cols[0], blocks).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
     within = (Window.partitionBy(KEY_BLOCK).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("_local_n", F.count(F.lit(1)).over(within))
-    per_block = b.groupBy(KEY_BLOCK).agg(F.count(F.lit(1)).alias("_block_n"))
+    local = b.withColumn("_local_sum", F.sum(value_col).over(within))
+    per_block = b.groupBy(KEY_BLOCK).agg(F.sum(value_col).alias("_block_sum"))
     earlier = (Window.partitionBy(*[F.col(KEY_BLOCK).getField(k) for k in keys])
                .orderBy(F.col(KEY_BLOCK).getField(BLOCK)).rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_block.select(KEY_BLOCK, F.coalesce(F.sum("_block_n").over(earlier), F.lit(0)).alias("_carried_n"))
+    carried = per_block.select(KEY_BLOCK, F.coalesce(F.sum("_block_sum").over(earlier), F.lit(0))
+                               .alias("_carried_sum"))
     joined = local.join(carried, KEY_BLOCK, "inner")
-    return (joined.withColumn(out_col, F.col("_local_n") + F.col("_carried_n"))
-            .drop("_local_n", "_carried_n", BLOCK, KEY_BLOCK))
+    return (joined.withColumn(out_col, F.col("_local_sum") + F.col("_carried_sum"))
+            .drop("_local_sum", "_carried_sum", BLOCK, KEY_BLOCK))
+
+
+def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], out_col: str,
+                  blocks: int | None = None) -> DataFrame:
+    """Add ``out_col``: rows with the same ``keys`` up to and including this one in order
+    (a blocked running sum of ones, so hot keys are spread over many tasks)."""
+    ones = df.withColumn("_one", F.lit(1).cast("bigint"))
+    return running_sum(ones, keys, order_cols, "_one", out_col, blocks).drop("_one")
 
 
 def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],

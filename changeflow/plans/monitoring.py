@@ -15,7 +15,7 @@ from changeflow.functions.cdc import file_number, image_id, is_snapshot_read
 from changeflow.functions.json import image_fields, values_differ
 from changeflow.functions.time import ms_to_timestamp, ms_to_utc_date, window_start_ms
 from changeflow.operators.envelopes import distinct_deliveries
-from changeflow.operators.ordered import running_max_before
+from changeflow.operators.ordered import running_max_before, running_sum
 from changeflow.plans.changes import envelopes
 
 HOUR_MS = 3_600_000
@@ -50,18 +50,21 @@ def nearest_rank(values: DataFrame, keys: list[str], value: str, percents: dict[
     """Exact nearest-rank percentiles per group: the smallest value with at least p% of the
     group's values at or below it.
 
-    Values are first counted per distinct value (partial aggregation), so the window that
-    accumulates counts runs over distinct values, not rows.
+    Values are counted per distinct value (partial aggregation), the counts are accumulated
+    in value order with a blocked running sum (a large group is spread over many tasks), and
+    each percentile is the smallest value whose running count reaches its target rank.
     """
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    cum = counts.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(whole))
-    aggs = [F.first("_n").alias("n"), F.min(value).alias(f"min_{value}"), F.max(value).alias(f"max_{value}")]
+    cum = running_sum(counts, keys, [value], "_c", "_cum")
+    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias(f"min_{value}"),
+                                       F.max(value).alias(f"max_{value}"))
+    with_n = cum.join(totals, keys)
+    aggs = [F.first("_n").alias("n"), F.first(f"min_{value}").alias(f"min_{value}"),
+            F.first(f"max_{value}").alias(f"max_{value}")]
     for name, p in percents.items():
         target = F.floor((F.col("_n") * F.lit(p) + F.lit(99)) / F.lit(100))
         aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
-    return cum.groupBy(*keys).agg(*aggs)
+    return with_n.groupBy(*keys).agg(*aggs)
 
 
 def capture_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:

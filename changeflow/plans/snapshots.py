@@ -86,7 +86,7 @@ def snapshot_vs_log(spark: SparkSession, data_dir: str, dt: str = "2024-03-02")
                         _differing("l", "r", cols).alias("_diff"))
     per_id = per_copy.groupBy(KEY).agg(
         F.count(F.when(F.col("_in_snap"), 1)).alias("copies"), F.max("_in_snap").alias("_s"),
-        F.max("_in_log").alias("_g"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("_diff"))))
+        F.max("_in_log").alias("_g"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("_diff"))))
         .alias("_cols"))
     status = (F.when(~F.col("_g"), F.lit("missing_in_log")).when(~F.col("_s"), F.lit("missing_in_snapshot"))
               .when(F.size("_cols") > 0, F.lit("differs")))
