@@ -29,18 +29,21 @@ def _block_count(df: DataFrame, blocks: int | None) -> int:
     return max(1, int(conf))
 
 
-def with_order_blocks(df: DataFrame, order_col: str, blocks: int | None = None) -> DataFrame:
+def with_order_blocks(df: DataFrame, order_col: str, blocks: int | None = None,
+                      bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``_block``: the index of the contiguous range of ``order_col`` a row falls in.
 
     Range bounds come from ``approxQuantile`` (a bounded list on the driver) and a
     binary-search bucketizer runs in the JVM.  Bounds only balance the blocks; results do
-    not depend on where they fall.
+    not depend on where they fall, so ``bounds_from`` may name a cheaper frame holding the
+    same order column (the raw table before parsing) to sample from.
     """
     from pyspark.ml.feature import Bucketizer
 
     n = _block_count(df, blocks)
     probs = [i / n for i in range(1, n)]
-    bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
+    sample = (bounds_from if bounds_from is not None else df).select(order_col)
+    bounds = sample.approxQuantile(order_col, probs, max(1.0 / (4 * n), 1e-5)) if probs else []
     splits = [float("-inf")] + sorted({float(b) for b in bounds if b is not None}) + [float("inf")]
     if len(splits) < 3:
         # One block (a single value, or one block asked for): nothing to cut.
@@ -50,15 +53,16 @@ def with_order_blocks(df: DataFrame, order_col: str, blocks: int | None = None)
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       blocks: int | None = None) -> DataFrame:
+                       blocks: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows with a smaller ``order_col``.
 
-    NULL for the first row.  ``order_col`` must be unique.
+    NULL for the first row.  ``order_col`` must be unique.  The per-block maxima are taken
+    from the rows as the window partitioned them, so they cost no further shuffle.
     """
-    b = with_order_blocks(df, order_col, blocks)
+    b = with_order_blocks(df, order_col, blocks, bounds_from)
     within = Window.partitionBy(BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_local_max", F.max(value_col).over(within))
-    per_block = b.groupBy(BLOCK).agg(F.max(value_col).alias("_block_max"))
+    per_block = local.groupBy(BLOCK).agg(F.max(value_col).alias("_block_max"))
     # One row per block: the prefix over blocks is tiny, so an unpartitioned window is fine.
     earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(BLOCK, F.max("_block_max").over(earlier).alias("_carried_max"))
@@ -68,7 +72,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value_col: str,
-                out_col: str, blocks: int | None = None) -> DataFrame:
+                out_col: str, blocks: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows with the same ``keys`` up to and
     including this one in order.
 
@@ -77,11 +81,11 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], v
     a per-(key, block) summary.  The (key, block) pair is one struct column, so the per-row
     side stays partitioned as its window left it and NULL keys match each other.
     """
-    b = with_order_blocks(df, order_cols[0], blocks).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
+    b = with_order_blocks(df, order_cols[0], blocks, bounds_from).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
     within = (Window.partitionBy(KEY_BLOCK).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_local_sum", F.sum(value_col).over(within))
-    per_block = b.groupBy(KEY_BLOCK).agg(F.sum(value_col).alias("_block_sum"))
+    per_block = local.groupBy(KEY_BLOCK).agg(F.sum(value_col).alias("_block_sum"))
     earlier = (Window.partitionBy(*[F.col(KEY_BLOCK).getField(k) for k in keys])
                .orderBy(F.col(KEY_BLOCK).getField(BLOCK)).rowsBetween(Window.unboundedPreceding, -1))
     carried = per_block.select(KEY_BLOCK, F.coalesce(F.sum("_block_sum").over(earlier), F.lit(0))
@@ -92,16 +96,16 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], v
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], out_col: str,
-                  blocks: int | None = None) -> DataFrame:
+                  blocks: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: rows with the same ``keys`` up to and including this one in order
     (a blocked running sum of ones, so hot keys are spread over many tasks)."""
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
-    return running_sum(ones, keys, order_cols, "_one", out_col, blocks).drop("_one")
+    return running_sum(ones, keys, order_cols, "_one", out_col, blocks, bounds_from).drop("_one")
 
 
 def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                next_cols: dict[str, str], rank_col: str | None = None,
-               blocks: int | None = None) -> DataFrame:
+               blocks: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """For every row, values of the next row of the same key in order, and its 1-based rank.
 
     ``next_cols`` maps a source column to the output column holding the next row's value
@@ -110,7 +114,7 @@ def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     per-(key, block) summary supplies the first row of the following block and the number
     of rows in earlier blocks.
     """
-    b = with_order_blocks(df, order_cols[0], blocks).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
+    b = with_order_blocks(df, order_cols[0], blocks, bounds_from).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
     w = Window.partitionBy(KEY_BLOCK).orderBy(*order_cols)
     local = b.withColumn("_last_in_block", F.lead(F.lit(1)).over(w).isNull())
     for src, out in next_cols.items():
@@ -118,7 +122,7 @@ def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     if rank_col:
         local = local.withColumn("_local_rank", F.row_number().over(w))
     srcs = list(next_cols)
-    per_block = b.groupBy(KEY_BLOCK).agg(
+    per_block = local.groupBy(KEY_BLOCK).agg(
         F.count(F.lit(1)).alias("_block_n"),
         F.min_by(F.struct(*srcs), F.struct(*order_cols)).alias("_first"))
     wk = (Window.partitionBy(*[F.col(KEY_BLOCK).getField(k) for k in keys])

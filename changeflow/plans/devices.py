@@ -59,7 +59,7 @@ def daily_model_counts(spark: SparkSession, data_dir: str, day: str = "2024-03-0
 def running_model_count(spark: SparkSession, data_dir: str, day: str = "2024-03-05") -> DataFrame:
     """After every report of ``day`` (in line order), the running count for its model."""
     rows = parsed_devices(spark, data_dir).where(F.col("send_date") == day).select("line_id", "model_name")
-    return running_count(rows, ["model_name"], ["line_id"], "n")
+    return running_count(rows, ["model_name"], ["line_id"], "n", bounds_from=device_lines(spark, data_dir))
 
 
 def distinct_devices_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

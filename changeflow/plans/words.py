@@ -30,7 +30,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every token (by seq, then position in the line), occurrences of it so far."""
     toks = words(spark, data_dir, with_position=True).select("seq", F.col("idx").cast("int").alias("idx"), "word")
-    return running_count(toks, ["word"], ["seq", "idx"], "n").select("seq", "idx", "word", "n")
+    return running_count(toks, ["word"], ["seq", "idx"], "n", bounds_from=text_lines(spark, data_dir)) \
+        .select("seq", "idx", "word", "n")
 
 
 def top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
