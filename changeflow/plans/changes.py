@@ -13,7 +13,7 @@ from changeflow.sources.tables import read_table
 
 # Log order of changes: file number, position in the file, row in the log event, delivery.
 LOG_ORDER = ("_file_seq", "_pos", "_row", "seq")
-# The original job's order: position and delivery only, blind to log-file rotation.
+# Position-only order: in-file position and delivery, blind to log-file rotation.
 POSITION_ORDER = ("_pos", "seq")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the change-log jobs, over views named like the tables.
+"""SQL (DuckDB dialect) stating the results of the change-log jobs, over views named like the tables.
 
 Each constant states what one job returns, written plainly with window functions and
 joins; tests run it in DuckDB and compare the Spark job's rows with it.

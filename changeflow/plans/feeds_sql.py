@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the device, event and word feed jobs.
+"""SQL (DuckDB dialect) stating the results of the device, event and word feed jobs.
 
 Splitting is spelled out: trailing separators are stripped first, an empty line is one
 empty field and a line of separators none, then the rest is split on the literal.

@@ -74,12 +74,12 @@ def daily_snapshot_merge(spark: SparkSession, data_dir: str, prev_dt: str = "202
     return publish_day(spark, merged, root, dt, schema)
 
 
-def merge_reference_order(spark: SparkSession, data_dir: str, prev_dt: str = "2024-03-02",
+def merge_position_order(spark: SparkSession, data_dir: str, prev_dt: str = "2024-03-02",
                           dt: str = "2024-03-03", table_root: str | None = None) -> DataFrame:
-    """The same merge ordering changes by (position, delivery) only, as the original job did.
+    """The same merge ordering changes by (in-file position, delivery) only.
 
-    Positions restart in every log file, so this can keep a stale change; it exists to
-    reproduce earlier partitions exactly.
+    Positions restart in every log file, so this order can keep a stale change; it exists to
+    reproduce partitions that were built with it.
     """
     return daily_snapshot_merge(spark, data_dir, prev_dt, dt, table_root, order=POSITION_ORDER)
 

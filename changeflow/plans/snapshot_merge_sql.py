@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the snapshot merge returns.
+"""SQL (DuckDB dialect) stating what the snapshot merge returns.
 
 Tables are registered as views under their own names.  The statement is the merge spelled
 out with a ranking window and a full outer join; tests compare the Spark job with it.
@@ -74,7 +74,7 @@ def snapshot_merge_sql(prev_dt: str = "2024-03-02", dt: str = "2024-03-03",
 
 
 DAILY_SNAPSHOT_MERGE_SQL = snapshot_merge_sql()
-REFERENCE_ORDER_MERGE_SQL = snapshot_merge_sql(order=POSITION_ORDER_SQL)
+POSITION_ORDER_MERGE_SQL = snapshot_merge_sql(order=POSITION_ORDER_SQL)
 
 
 # One day of the backfill chain: the table ``prev`` (the day before) merged with the

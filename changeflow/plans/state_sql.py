@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for keyed-state, snapshot and capture jobs."""
+"""SQL (DuckDB dialect) stating the results of the keyed-state, snapshot and capture jobs."""
 
 from changeflow.plans.changes_sql import FLAT_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
+"""SQL (DuckDB dialect) stating the final results of the streaming jobs."""
 
 from changeflow.plans.feeds_sql import DEVICES_CTE, EVENTS_CTE
 

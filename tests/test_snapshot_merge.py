@@ -1,7 +1,7 @@
 from conftest import assert_same, duck
 
-from changeflow.plans.snapshot_merge import daily_snapshot_merge, merge_reference_order
-from changeflow.plans.snapshot_merge_sql import DAILY_SNAPSHOT_MERGE_SQL, REFERENCE_ORDER_MERGE_SQL
+from changeflow.plans.snapshot_merge import daily_snapshot_merge, merge_position_order
+from changeflow.plans.snapshot_merge_sql import DAILY_SNAPSHOT_MERGE_SQL, POSITION_ORDER_MERGE_SQL
 
 
 def test_daily_merge_matches_sql(spark, sf_dir):
@@ -10,8 +10,8 @@ def test_daily_merge_matches_sql(spark, sf_dir):
     assert_same(out, duck(sf_dir), DAILY_SNAPSHOT_MERGE_SQL)
 
 
-def test_reference_order_merge_matches_sql(spark, sf_dir):
-    assert_same(merge_reference_order(spark, sf_dir), duck(sf_dir), REFERENCE_ORDER_MERGE_SQL)
+def test_position_order_merge_matches_sql(spark, sf_dir):
+    assert_same(merge_position_order(spark, sf_dir), duck(sf_dir), POSITION_ORDER_MERGE_SQL)
 
 
 def test_backfill_matches_day_by_day_sql(spark, data_root):
