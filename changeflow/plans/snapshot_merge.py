@@ -18,7 +18,7 @@ from changeflow.operators.latest import latest_per_key
 from changeflow.operators.merge import merge_snapshot
 from changeflow.plans.changes import LOG_ORDER, POSITION_ORDER, table_changes, typed_image
 from changeflow.session import run_dir
-from changeflow.sinks.files import overwrite_partition, read_partitions
+from changeflow.sinks.files import committed, overwrite_partition, read_partitions
 from changeflow.sources.tables import read_table
 
 PACKAGE_TABLE = "shop.package_info"
@@ -95,9 +95,10 @@ def backfill_daily_snapshots(spark: SparkSession, data_dir: str, start_dt: str =
     """Rebuild days ``first_dt``..``last_dt``: each merges the day before with its own changes.
 
     The change log is read once: changes are reduced to the latest per (id, commit day) and
-    that compact table is written below the shared folder.  Every day then merges the
+    that compact table is written below the table folder.  Every day then merges the
     previous day's *published* partition with one day of the compact table, so each day's
-    lineage starts from files and a rerun from any day reproduces the later ones.
+    lineage starts from files.  To rerun from day D, pass the same ``table_root`` with
+    ``start_dt`` = D - 1 and ``first_dt`` = D: the published D - 1 partition is the start.
     """
     snapshot = snapshot_rows(spark, data_dir)
     schema = snapshot_schema(snapshot)
@@ -110,7 +111,11 @@ def backfill_daily_snapshots(spark: SparkSession, data_dir: str, start_dt: str =
     compact.write.mode("overwrite").partitionBy("day").parquet(compact_path)
     compact_schema = StructType.fromDDL("id BIGINT, _op STRING, image STRING, day STRING")
 
-    previous = snapshot.where(F.col(PARTITION) == start_dt).select(*schema.fieldNames())
+    start_path = f"{root}/{PARTITION}={start_dt}"
+    if committed(spark, start_path):
+        previous = read_partitions(spark, root, schema, PARTITION, [start_dt])
+    else:
+        previous = snapshot.where(F.col(PARTITION) == start_dt).select(*schema.fieldNames())
     days = _days(first_dt, last_dt)
     for day in days:
         todays = (spark.read.schema(compact_schema).option("basePath", compact_path)
@@ -118,3 +123,25 @@ def backfill_daily_snapshots(spark: SparkSession, data_dir: str, start_dt: str =
         merged = merge_day(previous.drop(PARTITION), todays, day).select(*schema.fieldNames())
         previous = publish_day(spark, merged, root, day, schema)
     return read_partitions(spark, root, schema, PARTITION, days)
+
+
+def merge_from_compaction(spark: SparkSession, data_dir: str, prev_dt: str = "2024-03-02",
+                          dt: str = "2024-03-03", table_root: str | None = None) -> DataFrame:
+    """The daily merge fed by the per-day compacted change table instead of the raw log.
+
+    The compacted table keeps only the latest change per (table, id, commit day), which is
+    all the merge looks at, so the published partition equals the one merged from the raw
+    log while the merge reads far fewer change rows.
+    """
+    from changeflow.plans.keyed_state import delta_compaction
+    root = table_root or run_dir(spark, "package_snapshot_from_compaction")
+    compact_path = f"{root}/_compacted_changes"
+    delta_compaction(spark, data_dir, out_path=compact_path)
+    compacted = (spark.read.parquet(compact_path)
+                 .where((F.col("db") == "shop") & (F.col("tbl") == "package_info"))
+                 .select("id", "_op", "image", "_file_seq", "_pos", "_row", F.col("_sec").alias("seq")))
+    latest = latest_package_changes(compacted)
+    snapshot = snapshot_rows(spark, data_dir)
+    schema = snapshot_schema(snapshot)
+    merged = merge_day(snapshot.where(F.col(PARTITION) == prev_dt), latest, dt).select(*schema.fieldNames())
+    return publish_day(spark, merged, root, dt, schema)

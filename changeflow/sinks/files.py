@@ -86,3 +86,10 @@ def store_offsets(offsets: DataFrame, path: str) -> str:
     """Store resume offsets (one row per table) where a restarted capture reads them."""
     offsets.coalesce(1).write.mode("overwrite").parquet(path)
     return path
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -32,3 +32,23 @@ def test_backfill_matches_day_by_day_sql(spark, data_root):
         con.execute("DROP TABLE next")
     got = rows_of(backfill_daily_snapshots(spark, data_dir))
     assert len(got) == len(want) and got == sorted(want, key=repr)
+
+
+def test_merge_from_compaction_equals_merge_from_log(spark, data_root):
+    import os
+    from changeflow.plans.snapshot_merge import merge_from_compaction
+    data_dir = os.path.join(data_root, "odd")
+    assert_same(merge_from_compaction(spark, data_dir), duck(data_dir), DAILY_SNAPSHOT_MERGE_SQL)
+
+
+def test_backfill_reruns_from_a_published_day(spark, data_root, scratch):
+    import os
+    from conftest import rows_of
+    from pyspark.sql import functions as F
+    from changeflow.plans.snapshot_merge import backfill_daily_snapshots
+    data_dir = os.path.join(data_root, "odd")
+    root = os.path.join(scratch, "chain")
+    full = rows_of(backfill_daily_snapshots(spark, data_dir, table_root=root))
+    later = rows_of(backfill_daily_snapshots(spark, data_dir, start_dt="2024-03-05", first_dt="2024-03-06",
+                                             table_root=root))
+    assert later == [r for r in full if r[-1] >= "2024-03-06"]

@@ -108,3 +108,33 @@ def test_spark_watermark_windows_batch_by_batch(spark, scratch):
     # [100000, 105000) closed with c (ties go to the first arrival) and e; g came too late;
     # [105000, 110000) is still open, so f is not emitted yet.
     assert emitted == {("x", "c"), ("y", "e")}
+
+
+def _land_change_log(spark, src, landing):
+    land_rest = _land_in_two_parts(spark, src, landing, "change_envelopes")
+    spark.read.parquet(os.path.join(src, "capture_tables.parquet")).write.parquet(
+        os.path.join(landing, "capture_tables.parquet"))
+    return land_rest
+
+
+def test_capture_streams_lose_and_repeat_nothing_across_restart(spark, data_root, scratch):
+    from collections import Counter
+    from changeflow.plans import capture as batch_capture
+    from changeflow.streaming import capture
+    src = os.path.join(data_root, "odd")
+    landing = os.path.join(scratch, "landing")
+    land_rest = _land_change_log(spark, src, landing)
+    roots = {name: os.path.join(scratch, name) for name in ("package", "tables", "topics")}
+    capture.capture_package_changes(spark, landing, out_root=roots["package"])
+    capture.capture_by_table(spark, landing, out_root=roots["tables"])
+    capture.deliver_topics(spark, landing, out_root=roots["topics"])
+    land_rest()
+    package = capture.capture_package_changes(spark, landing, out_root=roots["package"])
+    tables = capture.capture_by_table(spark, landing, out_root=roots["tables"])
+    topics = capture.deliver_topics(spark, landing, out_root=roots["topics"])
+    assert Counter(r.value for r in package.collect()) == Counter(
+        r.value for r in batch_capture.capture_package_changes(spark, src).collect())
+    assert Counter((r.topic, r.value) for r in tables.collect()) == Counter(
+        (r.topic, r.value) for r in batch_capture.capture_by_table(spark, src).collect())
+    assert rows_of(topics) == rows_of(batch_capture.topic_records(spark, src))
+    assert spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).count() >= 0
