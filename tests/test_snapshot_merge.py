@@ -52,3 +52,13 @@ def test_backfill_reruns_from_a_published_day(spark, data_root, scratch):
     later = rows_of(backfill_daily_snapshots(spark, data_dir, start_dt="2024-03-05", first_dt="2024-03-06",
                                              table_root=root))
     assert later == [r for r in full if r[-1] >= "2024-03-06"]
+
+
+def test_land_and_merge_equals_position_order_merge(spark, data_root, scratch):
+    import os
+    from changeflow.plans.landing_merge import land_and_merge
+    from changeflow.plans.snapshot_merge_sql import POSITION_ORDER_MERGE_SQL
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        out = land_and_merge(spark, data_dir, out_root=os.path.join(scratch, folder))
+        assert_same(out, duck(data_dir), POSITION_ORDER_MERGE_SQL)
