@@ -52,23 +52,31 @@ def with_order_blocks(df: DataFrame, order_col: str, blocks: int | None = None,
     return bucketizer.transform(df).withColumn(BLOCK, F.col(BLOCK).cast("int"))
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+def running_max_before(df: DataFrame, order_col: str, value_col: str | dict[str, str], out_col: str | None = None,
                        blocks: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
-    """Add ``out_col``: the largest ``value_col`` among rows with a smaller ``order_col``.
+    """Add the largest value among rows with a smaller ``order_col`` (NULL for the first row).
 
-    NULL for the first row.  ``order_col`` must be unique.  The per-block maxima are taken
-    from the rows as the window partitioned them, so they cost no further shuffle.
+    ``value_col``/``out_col`` name one column, or ``value_col`` maps several value columns to
+    their output columns so one pass serves them all.  ``order_col`` must be unique.  The
+    per-block maxima are taken from the rows as the window partitioned them, so they cost
+    no further shuffle.
     """
+    pairs = value_col if isinstance(value_col, dict) else {value_col: out_col}
     b = with_order_blocks(df, order_col, blocks, bounds_from)
     within = Window.partitionBy(BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = b.withColumn("_local_max", F.max(value_col).over(within))
-    per_block = local.groupBy(BLOCK).agg(F.max(value_col).alias("_block_max"))
+    local = b
+    for i, v in enumerate(pairs):
+        local = local.withColumn(f"_local_max{i}", F.max(v).over(within))
+    per_block = local.groupBy(BLOCK).agg(*[F.max(v).alias(f"_block_max{i}") for i, v in enumerate(pairs)])
     # One row per block: the prefix over blocks is tiny, so an unpartitioned window is fine.
     earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(BLOCK, F.max("_block_max").over(earlier).alias("_carried_max"))
-    return (local.join(F.broadcast(carried), BLOCK, "left")
-            .withColumn(out_col, F.greatest("_local_max", "_carried_max"))
-            .drop("_local_max", "_carried_max", BLOCK))
+    carried = per_block.select(BLOCK, *[F.max(f"_block_max{i}").over(earlier).alias(f"_carried_max{i}")
+                                        for i in range(len(pairs))])
+    out = local.join(F.broadcast(carried), BLOCK, "left")
+    for i, target in enumerate(pairs.values()):
+        out = out.withColumn(target, F.greatest(f"_local_max{i}", f"_carried_max{i}"))
+    return out.drop(BLOCK, *[f"_local_max{i}" for i in range(len(pairs))],
+                    *[f"_carried_max{i}" for i in range(len(pairs))])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value_col: str,

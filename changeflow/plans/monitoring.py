@@ -96,8 +96,8 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes delivered after a change that follows them in the database log."""
     rows = _ordered_changes(spark, data_dir).drop("before", "after", "op") \
         .withColumn("_position", F.struct("file_seq", "pos", "row"))
-    with_max = running_max_before(rows, "seq", "_position", "_max_before")
-    with_ts = running_max_before(with_max, "seq", "commit_ms", "_ts_before")
+    with_ts = running_max_before(rows, "seq", {"_position": "_max_before", "commit_ms": "_ts_before"},
+                                 bounds_from=envelopes(spark, data_dir))
     late = with_ts.where(F.col("_max_before") > F.col("_position"))
     return late.select("seq", "db", "tbl", "file_seq", "pos", "row",
                        (F.col("_ts_before") - F.col("commit_ms")).alias("behind_ms"))
