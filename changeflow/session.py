@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "changeflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True,
+                  advisory_partition_bytes: str = "256m") -> SparkSession:
     """Create (or get) a session configured the way the jobs expect.
 
     Times are reported in UTC, adaptive query execution coalesces small shuffle
-    partitions and splits skewed join partitions, and the web UI stays off.
+    partitions (towards ``advisory_partition_bytes``) and splits skewed join partitions,
+    stream state lives in RocksDB (large keyed state spills to local disk instead of the
+    heap), and the web UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,7 +26,11 @@ def build_session(app_name: str = "changeflow", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
                .config("spark.ui.enabled", "false"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
