@@ -48,8 +48,10 @@ def with_order_blocks(df: DataFrame, order_col: str, blocks: int | None = None,
     if len(splits) < 3:
         # One block (a single value, or one block asked for): nothing to cut.
         return df.withColumn(BLOCK, F.lit(0))
-    bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol=BLOCK, handleInvalid="keep")
-    return bucketizer.transform(df).withColumn(BLOCK, F.col(BLOCK).cast("int"))
+    # NULL order values sort first, so they join the first block (as minus infinity).
+    keyed = df.withColumn("_block_at", F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf"))))
+    bucketizer = Bucketizer(splits=splits, inputCol="_block_at", outputCol=BLOCK, handleInvalid="keep")
+    return bucketizer.transform(keyed).withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_block_at")
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str | dict[str, str], out_col: str | None = None,

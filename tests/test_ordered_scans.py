@@ -51,3 +51,9 @@ def test_keyed_next(spark, rows, blocks):
     want = sorted(df.select("seq", F.lead("v").over(w).alias("next_v"), F.lead("seq").over(w).alias("next_seq"),
                             F.row_number().over(w).alias("rank")).collect())
     assert got == want
+
+
+def test_null_order_values_come_first(spark):
+    df = spark.createDataFrame([(None, "k", 5), (1, "k", 1), (2, "k", 7), (3, "k", 2)], "o bigint, k string, v bigint")
+    got = {r.o: (r.next_v, r.rank) for r in keyed_next(df, ["k"], ["o"], {"v": "next_v"}, rank_col="rank", blocks=2).collect()}
+    assert got == {None: (1, 1), 1: (7, 2), 2: (2, 3), 3: (None, 4)}
