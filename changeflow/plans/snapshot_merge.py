@@ -45,8 +45,8 @@ def merge_day(previous: DataFrame, latest: DataFrame, dt: str) -> DataFrame:
     """Next day's rows from the previous day's rows and the latest change per id."""
     schema = snapshot_schema(previous)
     columns = [f.name for f in schema.fields if f.name != PARTITION]
-    typed = latest.select("_op", *typed_image("image", schema, exclude=(PARTITION,)))
-    merged = merge_snapshot(previous.select(*columns), typed, columns)
+    merged = merge_snapshot(previous.select(*columns), latest.select("id", "_op", "image"), columns,
+                            to_rows=lambda rows: rows.select(*typed_image("image", schema, exclude=(PARTITION,))))
     return merged.withColumn(PARTITION, F.lit(dt))
 
 

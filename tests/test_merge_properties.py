@@ -40,3 +40,21 @@ def test_merge_equals_replay_and_ignores_repeats(spark, snapshot, raw):
     want = _replay(snapshot, rows)
     assert _merge(spark, snapshot, rows) == want
     assert _merge(spark, snapshot, rows + rows) == want
+
+
+dup_snapshots = st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), st.sampled_from(["a", None]), st.integers(0, 3)),
+                         max_size=8)
+
+
+@settings(max_examples=10, deadline=None)
+@given(snapshot=dup_snapshots, raw=changes)
+def test_both_merge_forms_agree_with_repeated_and_null_keys(spark, snapshot, raw):
+    from changeflow.operators.merge import merge_snapshot_full_outer
+    snap = spark.createDataFrame(snapshot, "id bigint, name string, cost bigint")
+    rows = [(k if i % 5 else None, op, n, c, f, p, i) for i, (k, op, n, c, f, p) in enumerate(raw)]
+    ch = spark.createDataFrame(rows, "id bigint, _op string, name string, cost bigint, _file_seq bigint, "
+                                     "_pos bigint, _sec bigint")
+    latest = latest_per_key(ch, ["id"], ["_file_seq", "_pos", "_sec"])
+    a = sorted((tuple(r) for r in merge_snapshot(snap, latest, COLS).collect()), key=repr)
+    b = sorted((tuple(r) for r in merge_snapshot_full_outer(snap, latest, COLS).collect()), key=repr)
+    assert a == b
