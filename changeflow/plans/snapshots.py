@@ -79,12 +79,17 @@ def snapshot_vs_log(spark: SparkSession, data_dir: str, dt: str = "2024-03-02")
     reads = table_changes(spark, data_dir, PACKAGE_TABLE).where(F.col("_op") == "SNAPSHOT")
     one = latest_per_key(reads.select(KEY, "seq", "image"), [KEY], ["seq"])
     right = one.select(KEY, F.from_json("image", schema).alias("_r")).select(KEY, "_r.*")
-    j = left.alias("l").join(right.alias("r"), F.col(f"l.{KEY}") == F.col(f"r.{KEY}"), "full_outer")
-    per_copy = j.select(F.coalesce(F.col(f"l.{KEY}"), F.col(f"r.{KEY}")).alias(KEY),
-                        F.col(f"l.{KEY}").isNotNull().alias("_in_snap"),
+    # Snapshot rows (possibly several per id) meet the log image in a left outer join, which
+    # adaptive execution can split on a repeated id; ids only in the log come from an anti join
+    # against the distinct snapshot ids.
+    j = left.alias("l").join(right.alias("r"), F.col(f"l.{KEY}") == F.col(f"r.{KEY}"), "left")
+    per_copy = j.select(F.col(f"l.{KEY}").alias(KEY), F.lit(True).alias("_in_snap"),
                         F.col(f"r.{KEY}").isNotNull().alias("_in_log"),
                         _differing("l", "r", cols).alias("_diff"))
-    per_id = per_copy.groupBy(KEY).agg(
+    only_log = right.join(left.select(KEY).distinct(), KEY, "left_anti").select(
+        KEY, F.lit(False).alias("_in_snap"), F.lit(True).alias("_in_log"),
+        F.array().cast("array<string>").alias("_diff"))
+    per_id = per_copy.unionByName(only_log).groupBy(KEY).agg(
         F.count(F.when(F.col("_in_snap"), 1)).alias("copies"), F.max("_in_snap").alias("_s"),
         F.max("_in_log").alias("_g"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("_diff"))))
         .alias("_cols"))
