@@ -9,7 +9,7 @@ from changeflow.functions.time import (
 )
 from changeflow.functions.cdc import (
     is_tombstone, is_snapshot_read, change_label, change_image, file_number,
-    image_id, log_position, SNAPSHOT, INSERT, UPDATE, DELETE,
+    image_id, SNAPSHOT, INSERT, UPDATE, DELETE,
 )
 
 __all__ = [
@@ -17,5 +17,5 @@ __all__ = [
     "ms_to_timestamp", "ms_to_timestamp_ntz", "ntz_to_ms", "ms_to_utc_date", "ts_to_utc_date",
     "window_start_ms", "ts_window_start",
     "is_tombstone", "is_snapshot_read", "change_label", "change_image", "file_number",
-    "image_id", "log_position", "SNAPSHOT", "INSERT", "UPDATE", "DELETE",
+    "image_id", "SNAPSHOT", "INSERT", "UPDATE", "DELETE",
 ]

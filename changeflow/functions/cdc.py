@@ -65,15 +65,3 @@ def image_id(image: str | Column) -> Column:
     img = F.col(image) if isinstance(image, str) else image
     return F.from_json(img, "id BIGINT").getField("id")
 
-
-def log_position(file_seq: str = "_file_seq", pos: str = "_pos", row: str = "_row",
-                 seq: str | None = "_sec") -> Column:
-    """Order of changes in the database log: file number, position, row, then delivery seq.
-
-    Positions restart in every log file, so the file number leads; ``seq`` breaks ties
-    between rows of one log event so that replays of the same input agree.
-    """
-    parts = [F.col(file_seq).alias("f"), F.col(pos).alias("p"), F.col(row).alias("r")]
-    if seq:
-        parts.append(F.col(seq).alias("s"))
-    return F.struct(*parts)

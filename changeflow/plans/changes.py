@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from changeflow.functions.cdc import SNAPSHOT
 from changeflow.functions.time import ms_to_timestamp_ntz
 from changeflow.operators import envelopes as env
 from changeflow.sources.tables import read_table
@@ -69,6 +68,3 @@ def registry_typed(image_col: str, schema: StructType) -> list:
     parsed = F.from_json(F.col(image_col), schema)
     return [parsed.getField(f.name).alias(f.name) for f in schema.fields]
 
-
-def not_snapshot() -> F.Column:
-    return F.col("_op") != SNAPSHOT

@@ -11,6 +11,7 @@ from changeflow.streaming.runner import run
 
 
 def test_text_lines_batch_and_stream(spark, scratch):
+    # The lines below are made up for the test.
     folder = os.path.join(scratch, "lines")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.txt"), "w") as f:
