@@ -114,7 +114,12 @@ def register_snapshot_table(spark: SparkSession, data_dir: str, database: str =
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in snapshot_rows(spark, data_dir).schema.fields)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     spark.catalog.setCurrentDatabase(database)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        existing = spark.catalog.getTable(f"{database}.{table}")
+        if (existing.tableType or "").upper() != "EXTERNAL":
+            raise ValueError(f"{database}.{table} exists and is not an external table; not replacing it")
+        # Dropping an external table removes only its catalog entry, never its files.
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.sql(f"SELECT {PARTITION}, count(*) AS n FROM {table} GROUP BY {PARTITION}")

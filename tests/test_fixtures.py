@@ -164,3 +164,16 @@ def test_landed_changes_read_back_typed(spark, small_dir, scratch):
     typed = read_landed_changes(spark, path, StructType.fromDDL("id BIGINT, name STRING, update_time BIGINT"))
     assert typed.count() == records.count()
     assert typed.where("_op IS NULL OR _sec IS NULL").count() == 0
+
+
+def test_catalog_registration_counts_rows_per_day_and_reruns(spark, small_dir, scratch):
+    from changeflow.plans import snapshots
+    snap = spark.read.parquet(os.path.join(small_dir, "package_snapshot.parquet"))
+    want = {r.dt: r["count"] for r in snap.groupBy("dt").count().collect()}
+    first = {r.dt: r.n for r in snapshots.register_snapshot_table(
+        spark, small_dir, database="ods_check", location=os.path.join(scratch, "a")).collect()}
+    again = {r.dt: r.n for r in snapshots.register_snapshot_table(
+        spark, small_dir, database="ods_check", location=os.path.join(scratch, "b")).collect()}
+    assert first == want == again
+    assert spark.catalog.currentDatabase() == "ods_check"
+    spark.catalog.setCurrentDatabase("default")
