@@ -142,7 +142,7 @@ def dedupe_envelopes(spark: SparkSession, data_dir: str, out_path: str | None =
     sourceless = env.distinct_deliveries(rows.where(F.col("source").isNull()))
     cleaned = earliest.unionByName(sourceless)
     if out_path:
-        cleaned.write.mode("overwrite").parquet(out_path)
+        cleaned.write.mode("errorifexists").parquet(out_path)
         return spark.read.parquet(out_path)
     return cleaned
 
@@ -184,8 +184,9 @@ def retract_report(spark: SparkSession, data_dir: str, table: str = "shop.packag
 
 def write_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> tuple[str, str]:
     """Split the change log: usable envelopes to ``<out_root>/passed`` unchanged, the rest
-    whole (every column plus ``reason``) to ``<out_root>/quarantine``.  Returns both paths."""
+    whole (every column plus ``reason``) to ``<out_root>/quarantine``.  Returns both paths.
+    Both folders must not exist yet."""
     passed, bad = env.split_quarantine(envelopes(spark, data_dir), snapshot_aware=True)
-    passed.write.mode("overwrite").parquet(f"{out_root}/passed")
-    bad.write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    passed.write.mode("errorifexists").parquet(f"{out_root}/passed")
+    bad.write.mode("errorifexists").parquet(f"{out_root}/quarantine")
     return f"{out_root}/passed", f"{out_root}/quarantine"

@@ -9,6 +9,8 @@ changes by (position, delivery seq).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
@@ -46,7 +48,8 @@ def land_and_merge(spark: SparkSession, data_dir: str, prev_dt: str = "2024-03-0
                    out_root: str | None = None) -> DataFrame:
     """Land the package table's changes as JSON lines, then merge them into partition ``dt``."""
     root = out_root or run_dir(spark, "land_and_merge")
-    landed = write_json_lines(capture_package_changes(spark, data_dir), f"{root}/landed", mode="overwrite")
+    landed = write_json_lines(capture_package_changes(spark, data_dir), f"{root}/landed/{uuid.uuid4().hex}",
+                              mode="errorifexists")
     snapshot = snapshot_rows(spark, data_dir)
     schema = snapshot_schema(snapshot)
     merged = merge_landed(spark, landed, snapshot.where(F.col(PARTITION) == prev_dt), dt).select(*schema.fieldNames())

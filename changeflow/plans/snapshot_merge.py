@@ -7,6 +7,7 @@ change log, and the result replaces the new day's partition.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,8 +108,8 @@ def backfill_daily_snapshots(spark: SparkSession, data_dir: str, start_dt: str =
     per_day = (changes.withColumn("day", ms_to_utc_date("commit_ms").cast("string"))
                .select("day", "id", "_op", "image", *LOG_ORDER))
     compact = latest_per_key(per_day, ["day", "id"], list(LOG_ORDER)).select("day", "id", "_op", "image")
-    compact_path = f"{root}/_changes_by_day"
-    compact.write.mode("overwrite").partitionBy("day").parquet(compact_path)
+    compact_path = f"{root}/_changes_by_day/{uuid.uuid4().hex}"
+    compact.write.mode("errorifexists").partitionBy("day").parquet(compact_path)
     compact_schema = StructType.fromDDL("id BIGINT, _op STRING, image STRING, day STRING")
 
     start_path = f"{root}/{PARTITION}={start_dt}"
@@ -135,7 +136,7 @@ def merge_from_compaction(spark: SparkSession, data_dir: str, prev_dt: str = "20
     """
     from changeflow.plans.keyed_state import delta_compaction
     root = table_root or run_dir(spark, "package_snapshot_from_compaction")
-    compact_path = f"{root}/_compacted_changes"
+    compact_path = f"{root}/_compacted_changes/{uuid.uuid4().hex}"
     delta_compaction(spark, data_dir, out_path=compact_path)
     compacted = (spark.read.parquet(compact_path)
                  .where((F.col("db") == "shop") & (F.col("tbl") == "package_info"))

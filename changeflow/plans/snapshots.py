@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +111,8 @@ def register_snapshot_table(spark: SparkSession, data_dir: str, database: str =
     every partition is registered and ``database`` becomes the current database.
     """
     root = location or run_dir(spark, f"{database}.db")
-    path = f"{root}/{table}"
+    # A new folder for every registration, so no earlier files are touched.
+    path = f"{root}/{table}/{uuid.uuid4().hex}"
     write_table(snapshot_rows(spark, data_dir), path, partition_by=[PARTITION])
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in snapshot_rows(spark, data_dir).schema.fields)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")

@@ -37,7 +37,7 @@ def read_partitions(spark: SparkSession, table_root: str, schema: StructType, co
 
 
 def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
+                mode: str = "errorifexists") -> str:
     writer = rows.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,8 +83,14 @@ def write_labelled(rows: DataFrame, root: str, label: str, batch_id: int | None
 
 
 def store_offsets(offsets: DataFrame, path: str) -> str:
-    """Store resume offsets (one row per table) where a restarted capture reads them."""
-    offsets.coalesce(1).write.mode("overwrite").parquet(path)
+    """Store resume offsets (one row per table) where a restarted capture reads them.
+
+    Each store adds a new ``stored_at=<epoch ms>`` folder; readers take the newest, so
+    nothing earlier is removed.
+    """
+    import time
+    offsets.coalesce(1).withColumn("stored_at", F.lit(int(time.time() * 1000))) \
+        .write.mode("append").partitionBy("stored_at").parquet(path)
     return path
 
 

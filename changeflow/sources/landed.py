@@ -25,6 +25,8 @@ def read_resume_offset(spark: SparkSession, path: str, db: str, table: str) -> t
 
     The offsets table has one row per captured table, so reading it on the driver is bounded.
     """
-    rows = (spark.read.parquet(path).where((F.col("db") == db) & (F.col("tbl") == table))
-            .select("file", "pos").limit(1).collect())
+    stored = spark.read.parquet(path).where((F.col("db") == db) & (F.col("tbl") == table))
+    if "stored_at" in stored.columns:
+        stored = stored.orderBy(F.desc("stored_at"))
+    rows = stored.select("file", "pos").limit(1).collect()
     return (rows[0]["file"], int(rows[0]["pos"])) if rows else None
