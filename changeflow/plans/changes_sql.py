@@ -218,3 +218,8 @@ SELECT day, package_id, count(*),
        count(*) FILTER (WHERE amt IS NULL OR NOT regexp_full_match(amt, '[0-9]+(\.[0-9]{0,2})?'))
 FROM c GROUP BY ALL
 """
+
+SNAPSHOT_END_OFFSET_SQL = """
+SELECT DISTINCT source.db, source."table", source.file, source.pos FROM change_envelopes
+WHERE source.snapshot = 'last'
+"""

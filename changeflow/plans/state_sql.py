@@ -204,3 +204,5 @@ s AS (SELECT *, avg(n) OVER (PARTITION BY db, tbl) AS mean, stddev_pop(n) OVER (
 SELECT db, tbl, make_timestamp(h * 1000), n, mean, sd, (n - mean) / sd FROM s
 WHERE sd > 0 AND abs(n - mean) > 3 * sd
 """
+
+SNAPSHOT_ROWS_PER_DAY_SQL = "SELECT dt, count(*) AS n FROM package_snapshot GROUP BY dt"

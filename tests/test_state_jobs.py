@@ -29,3 +29,11 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, job, statement):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), duck(data_dir), statement)
+
+
+def test_catalog_registration_matches_sql(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    out = snapshots.register_snapshot_table(spark, data_dir, database="ods_sql",
+                                            location=os.path.join(scratch, "catalog"))
+    assert_same(out, duck(data_dir), sql.SNAPSHOT_ROWS_PER_DAY_SQL)
+    spark.catalog.setCurrentDatabase("default")
