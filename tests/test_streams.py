@@ -138,3 +138,17 @@ def test_capture_streams_lose_and_repeat_nothing_across_restart(spark, data_root
         (r.topic, r.value) for r in batch_capture.capture_by_table(spark, src).collect())
     assert rows_of(topics) == rows_of(batch_capture.topic_records(spark, src))
     assert spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).count() >= 0
+
+
+def test_wall_clock_windows_count_every_token(spark, sf_dir):
+    from changeflow.plans import words
+    windows = jobs.wall_clock_word_windows(spark, sf_dir)
+    total = windows.agg(F.sum("n")).first()[0]
+    assert total == words.word_count(spark, sf_dir).agg(F.sum("n")).first()[0]
+
+
+def test_spark_watermark_windows_match_batch_winners(spark, sf_dir):
+    from changeflow.plans import events
+    emitted = {(r.type, r.window_start): (r.id, r.duration) for r in jobs.periodic_watermark_longest(spark, sf_dir).collect()}
+    batch = {(r.type, r.window_start): (r.id, r.duration) for r in events.tumbling_longest(spark, sf_dir).collect()}
+    assert emitted and all(batch[k] == v for k, v in emitted.items())
