@@ -5,9 +5,10 @@
 2. A class keeps the minimum of its set under ``BANDS * ROWS`` hash functions: whole minima are
    combined into one key per band, and the low two bits of each are packed into a signature.
 3. Classes that share a band key are candidates.  Within a key, every member is first compared
-   with the smallest one (a star: links grow with members, not with pairs); only members that
+   with its centre (a star: links grow with members, not with pairs); only members that
    stay outside the key's largest component are then compared with the members of the others.
-   Pairs inside one component can add nothing, so no connection is lost and no group is expanded.
+   Pairs inside one component can add nothing, so no connection is lost.  In a large key these
+   comparisons happen inside the tasks, block by block, and only links leave them.
 4. A candidate pair passes if its signature's collision-corrected similarity is within the
    estimate's error of the threshold, and becomes a link if the full sets confirm it.
 
@@ -34,6 +35,9 @@ BANDS, ROWS = 24, 4
 BITS = 2  # low bits kept of each minimum
 LANES = 64 // BITS  # minima in one packed word of the signature
 SIGNATURE = tuple(f"bits{i}" for i in range(BANDS * ROWS // LANES))
+#: Members of a key up to which leftover pairs are listed; those of larger keys are compared in place.
+PAIRED = 64
+BLOCK = 2_000_000  # shingles of a large key's members that meet in a task
 #: The estimate's standard error is at most 0.06 here; five of them are allowed.
 SLACK = 0.3
 
@@ -163,6 +167,32 @@ def _confirmed(percent: int):
     return confirm
 
 
+def _compared(percent: int):
+    """One link to every other component that a member outside the largest one has links to."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        node, component, main, block = (rows[c].to_numpy() for c in ("node", "component", "in_main", "block"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        _, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        marked, a, b = np.zeros(ids.max() + 1, np.int32), [], []
+        across = block.min() != block.max()
+        for i in np.flatnonzero(~main):
+            own = ids[starts[i]: starts[i] + sizes[i]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[ids], starts)
+            marked[own] = 0
+            linked = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (component != component[i])
+            linked = np.flatnonzero(linked & (block != block[i]) if across else linked)
+            linked = linked[np.unique(component[linked], return_index=True)[1]]
+            a += [node[i]] * len(linked)
+            b += node[linked].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
 def _similarity(x: str, y: str) -> Column:
     """Collision-corrected similarity of two packed signatures."""
     each = int("01" * LANES, 2)
@@ -203,7 +233,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     signed = classes.select("x.node", F.struct("x.node", "x.n", *(f"x.{c}" for c in SIGNATURE)).alias("x"))
     members = placed_keys.join(shared, "key", "left_semi").join(signed, "node").select("key", "x")
     members = written(members, "members")
-    members = members.join(members.groupBy("key").agg(F.min("x").alias("y")), "key")
+    # The centre of a key is the member with the largest keys: an original rather than a changed copy.
+    sizes = members.groupBy("key").count()
+    weights = members.join(sizes, "key").groupBy("x.node").agg(F.sum("count").alias("weight"))
+    centre = F.max(F.struct("weight", -F.col("node"), "x"))
+    centres = (members.select("key", "x", "x.node").join(weights, "node").groupBy("key").agg(centre.alias("c"))
+               .select("key", F.col("c.x").alias("y")))
+    members = members.join(centres, "key")
 
     wanted = members.select(F.col("x.node").alias("doc_id")).distinct()
     sets = written(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words),
@@ -221,18 +257,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     # What the stars left apart: members outside their key's largest component, against the others.
     at = (members.select("key", "x", F.col("x.node").alias("node")).join(placed, "node", "left")
-          .select("key", "x", F.coalesce("component", "node").alias("component")))
-    sizes = at.groupBy("key", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
+          .select("key", "x", "node", F.coalesce("component", "node").alias("component")))
+    sizes = at.groupBy("key", "component").agg(F.count("*").alias("size"), F.sum("x.n").alias("shingles"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"),
+                                    F.sum("size").alias("members"), F.sum("shingles").alias("shingles"))
     at = written(at.join(main.where("parts > 1"), "key")
-                 .select("key", "x", "component", (F.col("component") == F.col("main.component")).alias("in_main")),
+                 .withColumn("in_main", F.col("component") == F.col("main.component"))
+                 .withColumn("blocks", F.ceil(F.col("shingles") / BLOCK).cast("int")).drop("main", "parts", "shingles"),
                  "apart")
-    rest = at.where("not in_main").select("key", F.col("x").alias("y"), F.col("component").alias("other"))
-    apart = (at.join(rest, "key").where((F.col("component") != F.col("other"))
-                                        & (F.col("in_main") | (F.col("x.node") < F.col("y.node")))
-                                        & _plausible("x", "y", min_percent))
+    few = at.where(F.col("members") <= PAIRED)
+    rest = few.where("not in_main").select("key", F.col("x").alias("y"), F.col("component").alias("other"))
+    pairs = (few.join(rest, "key").where((F.col("component") != F.col("other"))
+                                         & (F.col("in_main") | (F.col("x.node") < F.col("y.node")))
+                                         & _plausible("x", "y", min_percent))
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    links = stars.unionByName(confirmed(apart))
+    dealt = (at.where(F.col("members") > PAIRED).select("key", "node", "component", "in_main", "blocks")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"p": F.least("block", "other"), "q": F.greatest("block", "other")}))
+    many = (dealt.join(sets, "node").groupBy("key", "p", "q")
+            .applyInArrow(_compared(min_percent), "a long, b long"))
+    links = stars.unionByName(confirmed(pairs)).unionByName(many)
     same_set = (found.join(classes.select("digest", "x.node"), "digest")
                 .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     final = connected_components(links.unionByName(same_set))
