@@ -37,7 +37,7 @@ LANES = 64 // BITS  # minima in one packed word of the signature
 SIGNATURE = tuple(f"bits{i}" for i in range(BANDS * ROWS // LANES))
 #: Members of a key up to which leftover pairs are listed; those of larger keys are compared in place.
 PAIRED = 64
-BLOCK = 2_000_000  # shingles of a large key's members that meet in a task
+BLOCK = 400_000  # shingles of a large key's members that meet in a task
 #: The estimate's standard error is at most 0.06 here; five of them are allowed.
 SLACK = 0.3
 
@@ -175,7 +175,7 @@ def _compared(percent: int):
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
         sizes = np.array([len(s) for s in sets])
         starts = np.cumsum(sizes) - sizes
-        _, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        ids = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
         marked, a, b = np.zeros(ids.max() + 1, np.int32), [], []
         across = block.min() != block.max()
         for i in np.flatnonzero(~main):
