@@ -14,6 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.shared import written
 from changeflow.sources.tables import read_table
 
 #: Phrases that name a license, and its label; each exact place counts.
@@ -63,6 +64,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
     votes = (runs.withColumn("hash", F.xxhash64("run.one", "run.two")).join(templates, "hash")
              .groupBy("doc_id", "digest", "template", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.collect_set("place").alias("places")))
+    votes = written(votes, "votes")  # read twice below
     exact = votes.where("exact and size(places) = pairs").select(
         "doc_id", "digest", "template", "label", "exact", F.col("diagonal").cast("long").alias("start"),
         (F.col("diagonal") + F.col("pairs") + 1).cast("long").alias("end"), F.lit(1.0).alias("score"))
