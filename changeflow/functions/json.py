@@ -16,19 +16,24 @@ def _is_number(v: Column) -> Column:
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
+def _plain_number(text: Column) -> Column:
+    """A number's JSON text without trailing zeros after the point, so equal values read alike."""
+    short = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(short == "-0", F.lit("0")).otherwise(short)
+
+
 def values_differ(a: Column, b: Column) -> Column:
     """Whether two image values differ; NULL arguments mean the field is absent.
 
     Absent differs from present (even from JSON null); numbers compare by value (1.5 and
-    1.50 are equal); everything else compares by its JSON text, so strings compare exactly.
-    Equal JSON text settles most pairs before any numeric conversion is tried.
+    1.50 are equal) with all their digits, or as doubles where one is written with an exponent;
+    everything else compares by its JSON text, so strings compare exactly.
     """
-    dec_a = F.try_variant_get(a, "$", "decimal(38,10)")
-    dec_b = F.try_variant_get(b, "$", "decimal(38,10)")
-    same_number = F.when(dec_a.isNotNull() & dec_b.isNotNull(), dec_a == dec_b).otherwise(
-        F.try_variant_get(a, "$", "double") == F.try_variant_get(b, "$", "double"))
+    text_a, text_b = F.to_json(a), F.to_json(b)
+    same_number = F.when(F.concat(text_a, text_b).contains("E"), text_a.try_cast("double") == text_b.try_cast("double")) \
+        .otherwise(_plain_number(text_a) == _plain_number(text_b))
     return (F.when(a.isNull() & b.isNull(), F.lit(False))
             .when(a.isNull() | b.isNull(), F.lit(True))
-            .when(F.to_json(a) == F.to_json(b), F.lit(False))
+            .when(text_a == text_b, F.lit(False))
             .when(_is_number(a) & _is_number(b), ~F.coalesce(same_number, F.lit(False)))
             .otherwise(F.lit(True)))

@@ -63,25 +63,32 @@ def device_line_reason(value: str = "value"):
             .when(strict_date(F.get(f, 2)).isNull(), F.lit("bad_date")))
 
 
+#: Epoch milliseconds of the first and the last full day of the calendar.
+EVENT_TIMES = (-62_135_596_800_000 + 86_400_000, 253_402_300_799_999 - 86_400_000)
+
+
 def split_event_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Drop blank lines; add ``id, type, duration, start_ms`` and ``_valid`` for the rest.
 
     ``duration`` and ``start_ms`` must be an optional sign then ASCII digits that fit in
-    64 bits; a line with fewer than four fields or a bad number is not valid.
+    64 bits; a line with fewer than four fields, a bad number or an event time outside the years
+    1 to 9999 is not valid (window bounds of such times can't be computed).
     """
     kept = with_fields(lines.where(~is_blank(F.col(value))), value)
     f = F.col("_fields")
     dur = strict_long(F.get(f, 2))
     start = strict_long(F.get(f, 3))
+    dated = start.between(*EVENT_TIMES)
     enough = F.size(f) >= 4
     return (kept
             .withColumn("id", F.when(enough, F.get(f, 0)))
             .withColumn("type", F.when(enough, F.get(f, 1)))
             .withColumn("duration", F.when(enough, dur))
-            .withColumn("start_ms", F.when(enough, start))
+            .withColumn("start_ms", F.when(enough & dated, start))
             .withColumn("_valid", enough & F.col("duration").isNotNull() & F.col("start_ms").isNotNull())
             .withColumn("reason", F.when(~enough, F.lit("too_few_fields"))
                         .when(F.col("duration").isNull(), F.lit("bad_duration"))
+                        .when(~dated, F.lit("start_out_of_range"))
                         .when(F.col("start_ms").isNull(), F.lit("bad_start_ms")))
             .drop("_fields"))
 

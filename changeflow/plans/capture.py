@@ -62,16 +62,17 @@ def package_change_records(rows: DataFrame, table: str = "shop.package_info",
     if start != "initial":
         file, pos = start
         flat = flat.where((F.col("_op") != SNAPSHOT) & after_offset("_file_seq", "_pos", file, pos))
-    good = flat.where(F.col("image").isNotNull()).withColumn("_sec", F.col("seq"))
-    records = good.select("_sec", "_op", "_file_seq", "_pos", env.export_json(good).alias("value"))
-    quarantined = flat.where(F.col("image").isNull()).select("seq", "db", "tbl", "_op")
+    flat = flat.withColumn("_sec", F.col("seq"))
+    flat = flat.withColumn("value", env.export_json(flat))  # NULL unless the image is a JSON object
+    records = flat.where("value is not null").select("_sec", "_op", "_file_seq", "_pos", "value")
+    quarantined = flat.where("value is null").select("seq", "db", "tbl", "_op")
     return records, quarantined
 
 
 def capture_package_changes(spark: SparkSession, data_dir: str, table: str = "shop.package_info",
                             start: str | tuple[str, int] = "initial") -> DataFrame:
     """The package table's changes as flat JSON records (batch form of the capture)."""
-    rows = env.distinct_deliveries(envelopes(spark, data_dir))
+    rows = env.distinct_deliveries(env.for_table(envelopes(spark, data_dir), *split_table_name(table)))
     records, _ = package_change_records(rows, table, start)
     return records
 
@@ -84,27 +85,29 @@ def captured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def routed_records(rows: DataFrame, tables: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Changes of captured tables labelled by op alone, with ``topic`` = ``db.table``.
 
-    Returns (records, envelopes lacking their image).  Works on streams too.
+    Returns (records, envelopes whose image is missing or no JSON object).  Works on streams too.
     """
     flat = env.flatten(env.for_tables(rows, tables), snapshot_aware=False)
     flat = flat.where(~F.col("_no_source")).withColumn("_sec", F.col("seq")) \
         .withColumn("topic", F.concat_ws(".", F.col("db"), F.col("tbl")))
-    good = flat.where(F.col("image").isNotNull())
-    records = good.select("_sec", "topic", "_op", "_pos", env.export_json(good).alias("value"))
-    return records, flat.where(F.col("image").isNull()).select("seq", "topic", "_op")
+    flat = flat.withColumn("value", env.export_json(flat))  # NULL unless the image is a JSON object
+    records = flat.where("value is not null").select("_sec", "topic", "_op", "_pos", "value")
+    return records, flat.where("value is null").select("seq", "topic", "_op")
 
 
 def capture_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat JSON records of every captured table, each tagged with its ``db.table`` folder."""
-    rows = env.distinct_deliveries(envelopes(spark, data_dir))
-    records, _ = routed_records(rows, captured_tables(spark, data_dir))
+    tables = captured_tables(spark, data_dir)
+    rows = env.distinct_deliveries(env.for_tables(envelopes(spark, data_dir), tables))
+    records, _ = routed_records(rows, tables)
     return records
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records for a message bus: ``topic`` = db.table, no key, UTF-8 JSON value."""
-    rows = env.distinct_deliveries(envelopes(spark, data_dir))
-    records, _ = routed_records(rows, captured_tables(spark, data_dir))
+    tables = captured_tables(spark, data_dir)
+    rows = env.distinct_deliveries(env.for_tables(envelopes(spark, data_dir), tables))
+    records, _ = routed_records(rows, tables)
     return records.select(F.col("_sec").alias("seq"), "topic", F.lit(None).cast("binary").alias("key"),
                           F.encode("value", "UTF-8").alias("value"))
 

@@ -47,24 +47,21 @@ def image_schema_for(target: StructType, exclude: tuple[str, ...] = ()) -> Struc
     ])
 
 
-def typed_image(image_col: str, target: StructType, exclude: tuple[str, ...] = ()) -> list:
-    """Columns of ``target`` read from a JSON image: absent or null fields give NULL,
-    epoch milliseconds become UTC wall-clock times."""
-    schema = image_schema_for(target, exclude)
-    parsed = F.from_json(F.col(image_col), schema)
-    out = []
-    for f in target.fields:
-        if f.name in exclude:
-            continue
-        v = parsed.getField(f.name)
-        if isinstance(f.dataType, TimestampNTZType):
-            v = ms_to_timestamp_ntz(v)
-        out.append(v.alias(f.name))
-    return out
-
-
-def registry_typed(image_col: str, schema: StructType) -> list:
-    """Columns declared by the capture registry, read from a JSON image (times stay ms)."""
-    parsed = F.from_json(F.col(image_col), schema)
-    return [parsed.getField(f.name).alias(f.name) for f in schema.fields]
+def _parsed(rows: DataFrame, image: str, schema: StructType, keep: tuple[str, ...]) -> DataFrame:
+    """The image's fields as columns.  A generator makes them, so each image is parsed once."""
+    return rows.select(*keep, F.inline(F.array(F.from_json(image, schema))))
+
+
+def typed_image(rows: DataFrame, image: str, target: StructType, exclude: tuple[str, ...] = (),
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns of ``target`` read from a JSON image, after the ``keep`` columns: absent or null
+    fields give NULL, epoch milliseconds become UTC wall-clock times."""
+    parsed = _parsed(rows, image, image_schema_for(target, exclude), keep)
+    return parsed.select(*keep, *[
+        ms_to_timestamp_ntz(f.name).alias(f.name) if isinstance(f.dataType, TimestampNTZType) else f.name
+        for f in target.fields if f.name not in exclude])
 
+
+def registry_typed(rows: DataFrame, image: str, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns declared by the capture registry, read from a JSON image (times stay ms)."""
+    return _parsed(rows, image, schema, keep)

@@ -55,22 +55,16 @@ def device_model_counts(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def dedupe_envelopes(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                     max_files_per_trigger: int | None = None, copies_within: str | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each change-log record on once: a seq already seen is dropped.
 
     The seen seqs live in the stream's state store (checkpointed), and the Parquet file
-    sink commits each batch through its own log, so a restart emits no seq twice.  By
-    default every seq is remembered; with ``copies_within`` (e.g. ``"1 hour"``) a seq is
-    forgotten once capture time has moved that far past it, which bounds the state when
-    copies are known to arrive close together.
+    sink commits each batch through its own log, so a restart emits no seq twice.  Every
+    seq is remembered: forgetting old ones would drop new records that arrive late.
     """
     root = _root(spark, out_root, "stream_dedupe_envelopes")
     rows = stream_table(spark, data_dir, "change_envelopes", max_files_per_trigger)
-    if copies_within:
-        timed = rows.withColumn("_captured", F.timestamp_millis("ts_ms")).withWatermark("_captured", copies_within)
-        once = timed.dropDuplicatesWithinWatermark(["seq"]).drop("_captured")
-    else:
-        once = rows.dropDuplicates(["seq"])
+    once = rows.dropDuplicates(["seq"])
     run(once.writeStream.format("parquet").option("path", f"{root}/result"), f"{root}/checkpoint")
     return spark.read.schema(rows.schema).parquet(f"{root}/result")
 
@@ -185,7 +179,7 @@ def package_state_upsert(spark: SparkSession, data_dir: str, out_root: str | Non
     state_table = VersionedTable(f"{root}/state")
     run(changes.writeStream.foreachBatch(fold_sink(state_table, fold)), f"{root}/checkpoint")
     state = state_table.read(spark)
-    return state.where(F.col("_op") != DELETE).select(*registry_typed("image", schema))
+    return registry_typed(state.where(F.col("_op") != DELETE), "image", schema)
 
 
 def periodic_watermark_longest(spark: SparkSession, data_dir: str, out_root: str | None = None,
