@@ -91,7 +91,7 @@ def deliver_topics(spark: SparkSession, data_dir: str, out_root: str | None = No
     writer = framed.writeStream.format("parquet").partitionBy("topic").option("path", f"{root}/topics")
     run(writer, f"{root}/checkpoint/topics", available_now, trigger_interval)
     return spark.read.schema("seq BIGINT, key BINARY, value BINARY, topic STRING").parquet(f"{root}/topics") \
-        .select("seq", "topic", "key", "value").distinct()
+        .select("seq", "topic", "key", "value")
 
 
 def retract_report(spark: SparkSession, data_dir: str, out_root: str | None = None,

@@ -90,5 +90,9 @@ def fold_sink(table: VersionedTable, fold: Callable[[DataFrame | None, DataFrame
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = table.previous(spark, batch_id, schema)
-        table.write(fold(prev, batch, batch_id), batch_id)
+        batch.persist()  # a fold may read it more than once
+        try:
+            table.write(fold(prev, batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
     return write

@@ -137,7 +137,7 @@ def test_capture_streams_lose_and_repeat_nothing_across_restart(spark, data_root
     assert Counter((r.topic, r.value) for r in tables.collect()) == Counter(
         (r.topic, r.value) for r in batch_capture.capture_by_table(spark, src).collect())
     assert rows_of(topics) == rows_of(batch_capture.topic_records(spark, src))
-    assert spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).count() >= 0
+    assert spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).count() > 0
 
 
 def test_wall_clock_windows_count_every_token(spark, sf_dir):
