@@ -7,19 +7,16 @@ Rules, per key:
   stay NULL, never the old value), once per snapshot row with that key and at least once;
 * a kept DELETE gives nothing.
 
-The merge is written as three parts whose union is the next day:
+The merge is written as two parts whose union is the next day:
 
-* snapshot rows whose key has no kept change (``left_anti`` on the changed keys; NULL keys
-  never match, so they stay);
-* each kept INSERT/UPDATE joined to the snapshot's key column (one output row per snapshot
-  row with that key);
+* every snapshot row left-joined to the kept change of its key (NULL keys never match);
 * kept INSERT/UPDATEs whose key is not in the snapshot (NULL keys included), once each.
 
-Only key columns meet the change side in the joins that multiply rows, and those are inner
-and anti joins, which adaptive execution can split when one key is repeated on many
-snapshot rows.  ``merge_snapshot_full_outer`` is the same merge as one full outer join (the
-shape of a warehouse ``FULL JOIN`` statement); a full outer join cannot be split on a hot
-key, so the jobs use the three-part form.
+Both parts read the same latest changes, so Spark computes them once.  Left and anti joins can be
+split by adaptive execution when one key is repeated on many snapshot rows.
+``merge_snapshot_full_outer`` is the same merge as one full outer join (the shape of a warehouse
+``FULL JOIN`` statement); a full outer join cannot be split on a hot key, so the jobs use the
+two-part form.
 """
 
 from __future__ import annotations
@@ -34,28 +31,27 @@ from changeflow.functions.cdc import DELETE
 
 def merge_snapshot(previous: DataFrame, latest: DataFrame, columns: Sequence[str],
                    key: str = "id", label: str = "_op",
-                   to_rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   to_rows: Callable[[DataFrame, tuple[str, ...]], DataFrame] | None = None) -> DataFrame:
     """Merge ``previous`` snapshot rows with ``latest`` (one labelled change row per key).
 
     By default ``latest`` carries ``key``, ``label`` and every name in ``columns`` with the
     snapshot's types.  With ``to_rows``, ``latest`` may carry the change in any form (for
-    example ``key, label, image``): ``to_rows`` turns the kept changes into ``columns`` once,
-    after both change branches are combined.  Returns ``columns`` in order.
+    example ``key, label, image``): ``to_rows(rows, keep)`` turns the changes into ``columns``,
+    after the columns named by ``keep``.  Returns ``columns`` in order.
     """
-    to_rows = to_rows or (lambda rows: rows.select(*columns))
-    prev = previous.select(*columns)
+    to_rows = to_rows or (lambda rows, keep: rows.select(*keep, *columns))
     changes = latest.where(F.col(label).isNotNull())
-    changed_keys = changes.select(F.col(key).alias("_changed"))
-    unchanged = prev.join(changed_keys, prev[key] == changed_keys["_changed"], "left_anti")
-    live = changes.where(F.col(label) != DELETE)
-    snapshot_keys = prev.where(F.col(key).isNotNull()).select(F.col(key).alias("_row_key"))
-    per_row = live.join(snapshot_keys, live[key] == snapshot_keys["_row_key"], "inner").drop("_row_key")
+    rows = previous.select(F.col(key).alias("_row_key"), F.struct(*columns).alias("_previous"))
+    matched = rows.join(changes, rows["_row_key"] == changes[key], "left").drop("_row_key")
     # Distinct keys on the anti side, so a key repeated on many snapshot rows is one row
     # per input partition before the shuffle.
-    known = snapshot_keys.distinct()
-    new_keys = live.join(known, live[key] == known["_row_key"], "left_anti")
-    kept = to_rows(per_row.unionByName(new_keys)).select(*columns)
-    return unchanged.unionByName(kept)
+    known = previous.where(F.col(key).isNotNull()).select(F.col(key).alias("_row_key")).distinct()
+    new_keys = changes.join(known, changes[key] == known["_row_key"], "left_anti")
+    both = matched.unionByName(new_keys, allowMissingColumns=True)
+    unchanged = F.col(label).isNull()
+    merged = to_rows(both.where(unchanged | (F.col(label) != DELETE)), ("_previous", label))
+    return merged.select(*[F.when(unchanged, F.col("_previous").getField(c)).otherwise(F.col(c)).alias(c)
+                           for c in columns])
 
 
 def merge_snapshot_full_outer(previous: DataFrame, latest: DataFrame, columns: Sequence[str],

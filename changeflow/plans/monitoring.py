@@ -1,9 +1,8 @@
 """Monitoring reports over the change log: volume, lag, duplicates, order, drift and churn.
 
-Pattern used throughout: project the few columns a report needs (the scan reads only
-those), remove repeated deliveries with one ``distinct`` (rows equal in seq are copies),
-then aggregate with map-side partial aggregation so hot tables and keys shrink before the
-shuffle.
+Pattern used throughout: reduce each envelope to the few values a report needs (ids, flags,
+changed fields; never whole row images), remove repeated deliveries by ``seq``, then aggregate
+with map-side partial aggregation so hot tables and keys shrink before the shuffle.
 """
 
 from __future__ import annotations
@@ -40,22 +39,28 @@ def change_volume_by_table_hour(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("n"), F.sum("_bytes").cast("bigint").alias("images_bytes"))
 
 
+def _delivered_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture delay of every delivered envelope, repeated ones included."""
+    return (_sourced(spark, data_dir).where(F.col("ts_ms").isNotNull())
+            .select("seq", *_db_tbl(), (F.col("ts_ms") - F.col("source.ts_ms")).alias("lag_ms")))
+
+
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_deliveries(
-        _sourced(spark, data_dir).where(F.col("ts_ms").isNotNull())
-        .select("seq", *_db_tbl(), (F.col("ts_ms") - F.col("source.ts_ms")).alias("lag_ms")))
+    return distinct_deliveries(_delivered_lags(spark, data_dir))
 
 
-def nearest_rank(values: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+def nearest_rank(values: DataFrame, keys: list[str], value: str, percents: dict[str, int],
+                 bounds_from: DataFrame | None = None) -> DataFrame:
     """Exact nearest-rank percentiles per group: the smallest value with at least p% of the
     group's values at or below it.
 
     Values are counted per distinct value (partial aggregation), the counts are accumulated
     in value order with a blocked running sum (a large group is spread over many tasks), and
     each percentile is the smallest value whose running count reaches its target rank.
+    ``bounds_from`` may name a cheaper frame with the same value column to place the blocks by.
     """
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_sum(counts, keys, [value], "_c", "_cum")
+    cum = running_sum(counts, keys, [value], "_c", "_cum", bounds_from=bounds_from)
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias(f"min_{value}"),
                                        F.max(value).alias(f"max_{value}"))
     with_n = cum.join(totals, keys)
@@ -70,7 +75,7 @@ def nearest_rank(values: DataFrame, keys: list[str], value: str, percents: dict[
 def capture_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture delay per table with exact nearest-rank percentiles."""
     stats = nearest_rank(_lags(spark, data_dir), ["db", "tbl"], "lag_ms",
-                         {"p50_lag_ms": 50, "p95_lag_ms": 95})
+                         {"p50_lag_ms": 50, "p95_lag_ms": 95}, bounds_from=_delivered_lags(spark, data_dir))
     return stats.select("db", "tbl", "n", "min_lag_ms", "p50_lag_ms", "p95_lag_ms", "max_lag_ms")
 
 
@@ -84,18 +89,18 @@ def capture_lag_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
 
 
 def _ordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-snapshot changes with a source, once per seq, with log coordinates."""
+    """Non-snapshot changes with a source, once per seq, with log coordinates and row ids."""
     return distinct_deliveries(
         _sourced(spark, data_dir).where(~is_snapshot_read())
-        .select("seq", *_db_tbl(), "op", "before", "after",
-                file_number("source.file").alias("file_seq"), F.col("source.pos").alias("pos"),
+        .select("seq", *_db_tbl(), "op", image_id("before").alias("before_id"), image_id("after").alias("after_id"),
+                F.col("before").isNotNull().alias("has_before"), file_number("source.file").alias("file_seq"), F.col("source.pos").alias("pos"),
                 F.col("source.row").alias("row"), F.col("source.ts_ms").alias("commit_ms")))
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes delivered after a change that follows them in the database log."""
-    rows = _ordered_changes(spark, data_dir).drop("before", "after", "op") \
-        .withColumn("_position", F.struct("file_seq", "pos", "row"))
+    rows = _ordered_changes(spark, data_dir).select(
+        "seq", "db", "tbl", "file_seq", "pos", "row", "commit_ms", F.struct("file_seq", "pos", "row").alias("_position"))
     with_ts = running_max_before(rows, "seq", {"_position": "_max_before", "commit_ms": "_ts_before"},
                                  bounds_from=envelopes(spark, data_dir))
     late = with_ts.where(F.col("_max_before") > F.col("_position"))
@@ -105,24 +110,29 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields carried by each table's images per commit day."""
-    rows = distinct_deliveries(_sourced(spark, data_dir).select(
-        "seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after"))
-    parsed = _parsed_images(rows, ["db", "tbl", "commit_ms"])
-    fields = parsed.select("db", "tbl", "commit_ms", "_b", "_a", F.explode(_all_keys()).alias("field"))
+    parsed = _parsed_images(_sourced(spark, data_dir).select(
+        "seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after"),
+        ["seq", "db", "tbl", "commit_ms"])
 
-    def null_or_absent(m):
-        v = F.try_element_at(F.col(m), F.col("field"))
+    def null_or_absent(m, k):
+        v = F.try_element_at(F.col(m), k)
         return v.isNull() | F.is_variant_null(v)
-    per = fields.select("db", "tbl", ms_to_utc_date("commit_ms").alias("day"), "field", "commit_ms",
-                        (null_or_absent("_b") & null_or_absent("_a")).alias("_all_null"))
+    carried = F.transform(_all_keys(), lambda k: F.struct(
+        k.alias("field"), (null_or_absent("_b", k) & null_or_absent("_a", k)).alias("_all_null")))
+    once = distinct_deliveries(parsed.select("seq", "db", "tbl", "commit_ms", carried.alias("_fields")))
+    per = once.select("db", "tbl", ms_to_utc_date("commit_ms").alias("day"), "commit_ms", F.inline("_fields"))
     return per.groupBy("db", "tbl", "day", "field").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_all_null"), 1)).alias("n_null"),
         F.min("commit_ms").alias("first_seen_ms"))
 
 
 def _parsed_images(rows: DataFrame, keep: list) -> DataFrame:
-    """Both images parsed once each into ``_b`` / ``_a`` (``map<string, variant>``)."""
-    return rows.select(*keep, image_fields("before").alias("_b"), image_fields("after").alias("_a"))
+    """Both images parsed once each into ``_b`` / ``_a`` (``map<string, variant>``).
+
+    A generator makes the columns, so later expressions can't repeat the parsing.
+    """
+    return rows.select(*keep, F.inline(F.array(F.struct(
+        image_fields("before").alias("_b"), image_fields("after").alias("_a")))))
 
 
 def _all_keys():
@@ -131,12 +141,12 @@ def _all_keys():
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("id", F.coalesce(image_id("after"), image_id("before")))
+    return rows.withColumn("id", F.coalesce("after_id", "before_id"))
 
 
 def hot_keys_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most often changed row ids of each table, with their share of its changes."""
-    rows = _keyed(_ordered_changes(spark, data_dir).select("seq", "db", "tbl", "before", "after")) \
+    rows = _keyed(_ordered_changes(spark, data_dir)) \
         .where(F.col("id").isNotNull())
     per_key = rows.groupBy("db", "tbl", "id").agg(F.count(F.lit(1)).alias("n"))
     totals = per_key.groupBy("db", "tbl").agg(F.sum("n").alias("_total"))
@@ -148,61 +158,64 @@ def hot_keys_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows deleted during the period and whether each was created again after its last delete."""
-    rows = _ordered_changes(spark, data_dir).withColumn(
-        "_order", F.struct("file_seq", "pos", "row", "seq"))
-    dels = rows.where((F.col("op") == "d") & F.col("before").isNotNull()) \
-        .withColumn("id", image_id("before"))
-    per_key = dels.groupBy("db", "tbl", "id").agg(
-        F.count_distinct(F.struct("file_seq", "pos", "row")).alias("deletions"),
-        F.max_by("commit_ms", "_order").alias("last_delete_ms"),
-        F.max("_order").alias("_last_delete"))
-    creates = (rows.where(F.col("op").isin("c", "r")).withColumn("id", image_id("after"))
-               .groupBy("db", "tbl", "id").agg(F.max("_order").alias("_last_create")))
-    joined = per_key.join(creates, ["db", "tbl", "id"], "left")
-    return joined.select("db", "tbl", "id", "deletions", "last_delete_ms",
-                         F.coalesce(F.col("_last_create") > F.col("_last_delete"), F.lit(False))
-                         .alias("recreated"))
+    """Rows deleted during the period and whether each was created again after its last delete.
+
+    Deletes and creations of a row meet in one aggregate.  Changes without an id are one group
+    per table, whose rows can't be told apart: it counts as not created again.
+    """
+    deleted = (F.col("op") == "d") & F.col("has_before")
+    created = F.col("op").isin("c", "r")
+    rows = (_ordered_changes(spark, data_dir).where(deleted | created)
+            .select("db", "tbl", F.when(deleted, F.col("before_id")).otherwise(F.col("after_id")).alias("id"),
+                    deleted.alias("_deleted"), "commit_ms", F.struct("file_seq", "pos", "row").alias("_at"),
+                    F.struct("file_seq", "pos", "row", "seq").alias("_order")))
+    per_key = rows.groupBy("db", "tbl", "id").agg(
+        F.count_distinct(F.when(F.col("_deleted"), F.col("_at"))).alias("deletions"),
+        F.max_by("commit_ms", F.when(F.col("_deleted"), F.col("_order"))).alias("last_delete_ms"),
+        F.max(F.when(F.col("_deleted"), F.col("_order"))).alias("_last_delete"),
+        F.max(F.when(~F.col("_deleted"), F.col("_order"))).alias("_last_create"))
+    recreated = F.col("id").isNotNull() & (F.col("_last_create") > F.col("_last_delete"))
+    return per_key.where(F.col("_last_delete").isNotNull()).select(
+        "db", "tbl", "id", "deletions", "last_delete_ms", F.coalesce(recreated, F.lit(False)).alias("recreated"))
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_deliveries(
-        _sourced(spark, data_dir)
-        .where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull())
-        .select("seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after"))
+    """Updates with both images parsed; repeated deliveries are still in."""
+    rows = (_sourced(spark, data_dir)
+            .where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull())
+            .select("seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), image_id("after").alias("id"),
+                    "before", "after"))
+    return _parsed_images(rows, ["seq", "db", "tbl", "commit_ms", "id"])
+
+
+def _old_and_new(k):
+    return F.try_element_at(F.col("_b"), k), F.try_element_at(F.col("_a"), k)
 
 
 def row_image_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per update, each field whose value differs between the before and after images.
 
     The changed fields are picked per update with a higher-order ``filter`` over the union
-    of both images' keys, so only changed fields become rows (the parsed images are not
-    copied onto every field).
+    of both images' keys, so only changed fields are shuffled and become rows.
     """
-    rows = _updates(spark, data_dir).withColumn("id", image_id("after"))
-    parsed = _parsed_images(rows, ["seq", "db", "tbl", "id"])
-
-    def old(k):
-        return F.try_element_at(F.col("_b"), k)
+    changed = F.filter(_all_keys(), lambda k: values_differ(*_old_and_new(k)))
 
-    def new(k):
-        return F.try_element_at(F.col("_a"), k)
-    changed = F.filter(_all_keys(), lambda k: values_differ(old(k), new(k)))
-    entries = F.transform(changed, lambda k: F.struct(
-        k.alias("field"), F.to_json(old(k)).alias("old_value"), F.to_json(new(k)).alias("new_value")))
-    return parsed.select("seq", "db", "tbl", "id", F.inline(entries))
+    def entry(k):
+        old, new = _old_and_new(k)
+        return F.struct(k.alias("field"), F.to_json(old).alias("old_value"), F.to_json(new).alias("new_value"))
+    once = distinct_deliveries(_updates(spark, data_dir).select(
+        "seq", "db", "tbl", "id", F.transform(changed, entry).alias("_changes")))
+    return once.select("seq", "db", "tbl", "id", F.inline("_changes"))
 
 
 def noop_updates(spark: SparkSession, data_dir: str, ignore: str = "update_time") -> DataFrame:
     """Updates per table and day, and how many change nothing but ``ignore``."""
-    rows = _updates(spark, data_dir).withColumn("day", ms_to_utc_date("commit_ms"))
-    parsed = _parsed_images(rows, ["db", "tbl", "day"])
-    changed = F.exists(F.array_remove(_all_keys(), ignore),
-                       lambda k: values_differ(F.try_element_at(F.col("_b"), k),
-                                               F.try_element_at(F.col("_a"), k)))
+    changed = F.exists(F.array_remove(_all_keys(), ignore), lambda k: values_differ(*_old_and_new(k)))
     noop = F.col("_b").isNotNull() & F.col("_a").isNotNull() & ~changed
-    return parsed.groupBy("db", "tbl", "day").agg(
-        F.count(F.lit(1)).alias("updates"), F.count(F.when(noop, 1)).alias("noop_updates"))
+    once = distinct_deliveries(_updates(spark, data_dir).select(
+        "seq", "db", "tbl", ms_to_utc_date("commit_ms").alias("day"), noop.alias("_noop")))
+    return once.groupBy("db", "tbl", "day").agg(
+        F.count(F.lit(1)).alias("updates"), F.count(F.when(F.col("_noop"), 1)).alias("noop_updates"))
 
 
 def log_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +284,7 @@ def change_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float =
 
 def distinct_keys_changed_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per table and commit day: exact distinct changes, estimated distinct row ids (HyperLogLog++)."""
-    rows = _keyed(_ordered_changes(spark, data_dir).select("seq", "db", "tbl", "commit_ms", "before", "after")) \
+    rows = _keyed(_ordered_changes(spark, data_dir)) \
         .where(F.col("id").isNotNull()).select("seq", "db", "tbl", ms_to_utc_date("commit_ms").alias("day"), "id")
     return rows.groupBy("db", "tbl", "day").agg(
         F.count_distinct("seq").alias("changes"), F.approx_count_distinct("id", rsd).alias("approx_keys"))

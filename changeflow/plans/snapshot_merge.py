@@ -47,7 +47,7 @@ def merge_day(previous: DataFrame, latest: DataFrame, dt: str) -> DataFrame:
     schema = snapshot_schema(previous)
     columns = [f.name for f in schema.fields if f.name != PARTITION]
     merged = merge_snapshot(previous.select(*columns), latest.select("id", "_op", "image"), columns,
-                            to_rows=lambda rows: typed_image(rows, "image", schema, exclude=(PARTITION,)))
+                            to_rows=lambda rows, keep: typed_image(rows, "image", schema, (PARTITION,), keep))
     return merged.withColumn(PARTITION, F.lit(dt))
 
 
