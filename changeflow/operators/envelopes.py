@@ -105,13 +105,6 @@ def quarantine_reason(snapshot_aware: bool = True) -> Column:
             .when(image_id(image).isNull(), F.lit("no_key")))
 
 
-def split_quarantine(envelopes: DataFrame, snapshot_aware: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Split envelopes into (passing, quarantined-with-``reason``); both keep every column."""
-    tagged = envelopes.withColumn("reason", quarantine_reason(snapshot_aware))
-    return (tagged.where(F.col("reason").isNull()).drop("reason"),
-            tagged.where(F.col("reason").isNotNull()))
-
-
 def export_json(changes: DataFrame, image: str = "image") -> Column:
     """JSON text of a flat change: ``_op``, ``_pos``, ``_sec`` and every non-NULL image field."""
     fields = F.from_json(F.col(image), "map<string,variant>")

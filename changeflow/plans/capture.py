@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.cdc import SNAPSHOT
 from changeflow.operators import envelopes as env
+from changeflow.operators.retract import delimited, retractions
 from changeflow.plans.changes import envelopes, split_table_name
+from changeflow.session import run_dir
+from changeflow.sinks.files import store_offsets, stored
+from changeflow.sources.landed import newest_offsets
 from changeflow.sources.tables import read_table
 
 FLAT_COLUMNS = ("seq", "db", "tbl", "_op", "_file_seq", "_pos", "_row", "commit_ms", "id", "image")
@@ -39,6 +43,17 @@ def snapshot_end_offset(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("source.file").alias("file"), F.col("source.pos").alias("pos")).distinct()
 
 
+def stored_snapshot_end(spark: SparkSession, data_dir: str, offsets_path: str | None = None) -> DataFrame:
+    """Store where the initial snapshot ended, for a capture that resumes there, and return it.
+
+    ``sources.landed.read_resume_offset`` reads the newest offset below ``offsets_path`` (a new
+    folder by default), to pass as ``start`` to the captures.
+    """
+    ends = snapshot_end_offset(spark, data_dir)
+    path = store_offsets(ends, offsets_path or run_dir(spark, "snapshot_end_offset"))
+    return newest_offsets(spark, path, ends)
+
+
 def resume_from_offset(spark: SparkSession, data_dir: str, file: str = "mysql-bin.000150",
                        pos: int = 0) -> DataFrame:
     """Flat changes from log offset (file, pos) onward, skipping snapshot reads."""
@@ -112,10 +127,22 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.encode("value", "UTF-8").alias("value"))
 
 
-def quarantine_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes no downstream job can use, with the first check each fails."""
+def checked_envelopes(spark: SparkSession, data_dir: str, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the change log below ``out_root``, a new folder, checked: (usable, set aside).
+
+    Envelopes stay whole; those set aside also carry the ``reason``.  One pass writes both.
+    """
     rows = envelopes(spark, data_dir).withColumn("reason", env.quarantine_reason(snapshot_aware=True))
-    bad = rows.where(F.col("reason").isNotNull())
+    checked = stored(rows.withColumn("usable", F.col("reason").isNull()), out_root, ["usable"])
+    return checked.where("usable").drop("usable", "reason"), checked.where("not usable").drop("usable")
+
+
+def quarantine_envelopes(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Envelopes no downstream job can use, with the first check each fails (once per seq).
+
+    They are written whole below ``out_root`` (a new folder by default), beside the usable ones.
+    """
+    _, bad = checked_envelopes(spark, data_dir, out_root or run_dir(spark, "checked_envelopes"))
     return bad.select("seq", "reason",
                       F.when(F.col("source").isNotNull(),
                              F.concat_ws(".", F.col("source.db"), F.col("source.table")))
@@ -124,30 +151,33 @@ def quarantine_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Identity of a change independent of its delivery: a re-sent copy has a new seq and
 # capture time but the same operation, images and log coordinates.
-CHANGE_IDENTITY = ("op", "before", "after", "_db", "_tbl", "_file", "_pos", "_row")
+# Images count by digest, so grouping moves no row images.
+CHANGE_IDENTITY = ("op", "_before", "_after", "_db", "_tbl", "_file", "_pos", "_row")
+
+
+def _with_identity(rows: DataFrame, *keep: str) -> DataFrame:
+    """Rows with a source: the ``keep`` columns, then those of ``CHANGE_IDENTITY``."""
+    return rows.where(F.col("source").isNotNull()).select(
+        *keep, *[c for c in ("op",) if c not in keep], F.sha2("before", 256).alias("_before"),
+        F.sha2("after", 256).alias("_after"), F.col("source.db").alias("_db"), F.col("source.table").alias("_tbl"),
+        F.col("source.file").alias("_file"), F.col("source.pos").alias("_pos"), F.col("source.row").alias("_row"))
 
 
 def dedupe_envelopes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The change log without repeated deliveries: exact copies and re-sent copies.
 
     Re-sent copies share the change identity; the earliest delivery (smallest seq) is kept.
-    Envelopes without a source (tombstones among them) are kept once per seq.
+    Envelopes without a source (tombstones among them) are kept once per seq.  The cleaned log
+    is written to ``out_path``, a new folder.
     """
     rows = envelopes(spark, data_dir)
     cols = rows.columns
-    with_source = rows.where(F.col("source").isNotNull()).select(
-        *cols, F.col("source.db").alias("_db"), F.col("source.table").alias("_tbl"),
-        F.col("source.file").alias("_file"), F.col("source.pos").alias("_pos"),
-        F.col("source.row").alias("_row"))
+    with_source = _with_identity(rows, *cols)
     earliest = (with_source.groupBy(*CHANGE_IDENTITY)
                 .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_first"))
                 .select("_first.*"))
     sourceless = env.distinct_deliveries(rows.where(F.col("source").isNull()))
-    cleaned = earliest.unionByName(sourceless)
-    if out_path:
-        cleaned.write.mode("errorifexists").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return cleaned
+    return stored(earliest.unionByName(sourceless), out_path or run_dir(spark, "cleaned_change_log"))
 
 
 def log_changes_resent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,10 +187,7 @@ def log_changes_resent(spark: SparkSession, data_dir: str) -> DataFrame:
                 .where(F.col("copies") > 1)
                 .select(F.lit("same_seq").alias("kind"), "seq", "copies",
                         F.lit(None).cast("bigint").alias("spread_ms")))
-    once = env.distinct_deliveries(rows.where(F.col("source").isNotNull()).select(
-        "seq", "ts_ms", "op", "before", "after", F.col("source.db").alias("_db"),
-        F.col("source.table").alias("_tbl"), F.col("source.file").alias("_file"),
-        F.col("source.pos").alias("_pos"), F.col("source.row").alias("_row")))
+    once = env.distinct_deliveries(_with_identity(rows, "seq", "ts_ms"))
     resent = (once.groupBy(*CHANGE_IDENTITY)
               .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("copies"),
                    (F.max("ts_ms") - F.min("ts_ms")).alias("spread_ms"))
@@ -169,7 +196,6 @@ def log_changes_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     return same_seq.unionByName(resent)
 
 
-
 # Columns of the projected package record in the retract report.
 PACKAGE_PROJECTION = "id BIGINT, code STRING, name STRING"
 
@@ -177,19 +203,8 @@ PACKAGE_PROJECTION = "id BIGINT, code STRING, name STRING"
 def retract_report(spark: SparkSession, data_dir: str, table: str = "shop.package_info",
                    projection: str = PACKAGE_PROJECTION) -> DataFrame:
     """The table's additions and retractions, projected and written as BEL-separated lines."""
-    from changeflow.operators.retract import delimited, retractions
     db, name = split_table_name(table)
     rows = env.distinct_deliveries(env.drop_tombstones(env.for_table(envelopes(spark, data_dir), db, name)))
     out = retractions(rows, projection)
     cols = [c.strip().split(" ")[0] for c in projection.split(",")]
     return out.select("seq", "idx", "op", *cols, delimited(["op", *cols]).alias("line"))
-
-
-def write_quarantine(spark: SparkSession, data_dir: str, out_root: str) -> tuple[str, str]:
-    """Split the change log: usable envelopes to ``<out_root>/passed`` unchanged, the rest
-    whole (every column plus ``reason``) to ``<out_root>/quarantine``.  Returns both paths.
-    Both folders must not exist yet."""
-    passed, bad = env.split_quarantine(envelopes(spark, data_dir), snapshot_aware=True)
-    passed.write.mode("errorifexists").parquet(f"{out_root}/passed")
-    bad.write.mode("errorifexists").parquet(f"{out_root}/quarantine")
-    return f"{out_root}/passed", f"{out_root}/quarantine"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from changeflow.functions.text import lower_mac, strict_date
 from changeflow.operators.feeds import device_line_reason, parse_device_lines
 from changeflow.operators.ordered import running_count
+from changeflow.session import run_dir
+from changeflow.sinks.files import write_table
 from changeflow.sources.tables import read_table
 
 # Model texts that name no model: the literal NULL written by some senders, and nothing.
@@ -23,8 +25,10 @@ def parsed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
-def parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed device rows (``line_id, mac, model_name, send_date``); malformed lines set aside."""
+def parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed device rows (``line_id, mac, model_name, send_date``); malformed lines go to
+    ``quarantine_path``, a new folder."""
+    write_table(malformed_lines(spark, data_dir), quarantine_path or run_dir(spark, "device_lines_quarantine"))
     return parsed_devices(spark, data_dir).select("line_id", "mac", "model_name", "send_date")
 
 
@@ -39,12 +43,19 @@ def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
 
 
-def daily_model_counts(spark: SparkSession, data_dir: str, day: str = "2024-03-05") -> DataFrame:
+def daily_model_counts(spark: SparkSession, data_dir: str, day: str = "2024-03-05",
+                       out_root: str | None = None) -> DataFrame:
     """Reports per model on ``day`` (label ``model``) and all parsed reports (label ``total``).
 
+    Below ``out_root``, a new folder, it also writes ``quarantine`` (malformed lines) and
+    ``running`` (the count of a report's model after each report of the day).
+
     One aggregate over the parsed lines feeds both results: grouped by (model if on the
     day), it is tiny, and the two outputs read it from the same shuffle.
     """
+    root = out_root or run_dir(spark, "device_daily_model_counts")
+    write_table(malformed_lines(spark, data_dir), f"{root}/quarantine")
+    write_table(running_model_count(spark, data_dir, day), f"{root}/running")
     rows = parsed_devices(spark, data_dir)
     on_day = F.col("send_date") == day
     counts = rows.groupBy(on_day.alias("_on_day"), F.when(on_day, F.col("model_name")).alias("key")) \

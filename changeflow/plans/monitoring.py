@@ -16,6 +16,9 @@ from changeflow.functions.time import ms_to_timestamp, ms_to_utc_date, window_st
 from changeflow.operators.envelopes import distinct_deliveries
 from changeflow.operators.ordered import running_max_before, running_sum
 from changeflow.plans.changes import envelopes
+from changeflow.session import run_dir
+from changeflow.sinks.files import store_offsets
+from changeflow.sources.landed import newest_offsets
 
 HOUR_MS = 3_600_000
 
@@ -243,6 +246,17 @@ def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_b.row").alias("row"), F.col("_b.seq").alias("last_seq"), "n")
 
 
+def stored_resume_offsets(spark: SparkSession, data_dir: str, offsets_path: str | None = None) -> DataFrame:
+    """Store the furthest consumed position of each table, for a restarted capture, and return them.
+
+    ``sources.landed.read_resume_offset`` reads the newest offset below ``offsets_path`` (a new
+    folder by default).
+    """
+    offsets = resume_offsets(spark, data_dir)
+    path = store_offsets(offsets, offsets_path or run_dir(spark, "resume_offsets"))
+    return newest_offsets(spark, path, offsets)
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order status changes seen in updates (re-sent and repeated deliveries once)."""
     rows = (_sourced(spark, data_dir)

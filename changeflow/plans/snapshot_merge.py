@@ -137,8 +137,7 @@ def merge_from_compaction(spark: SparkSession, data_dir: str, prev_dt: str = "20
     from changeflow.plans.keyed_state import delta_compaction
     root = table_root or run_dir(spark, "package_snapshot_from_compaction")
     compact_path = f"{root}/_compacted_changes/{uuid.uuid4().hex}"
-    delta_compaction(spark, data_dir, out_path=compact_path)
-    compacted = (spark.read.parquet(compact_path)
+    compacted = (delta_compaction(spark, data_dir, out_path=compact_path)
                  .where((F.col("db") == "shop") & (F.col("tbl") == "package_info"))
                  .select("id", "_op", "image", "_file_seq", "_pos", "_row", F.col("_sec").alias("seq")))
     latest = latest_package_changes(compacted)

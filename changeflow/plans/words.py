@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from changeflow.functions.time import ms_to_timestamp, ts_to_utc_date, ts_window_start
 from changeflow.operators.feeds import tokens
 from changeflow.operators.ordered import running_count
+from changeflow.session import run_dir
+from changeflow.sinks.files import write_table
 from changeflow.sources.tables import read_table
 
 
@@ -42,8 +44,13 @@ def top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "n")
 
 
-def window_counts(spark: SparkSession, data_dir: str, size_seconds: int = 10) -> DataFrame:
-    """All tokens together per epoch-aligned window of arrival time."""
+def window_counts(spark: SparkSession, data_dir: str, size_seconds: int = 10,
+                  running_path: str | None = None) -> DataFrame:
+    """All tokens together per epoch-aligned window of arrival time.
+
+    The running count of each word is written to ``running_path``, a new folder.
+    """
+    write_table(running_word_count(spark, data_dir), running_path or run_dir(spark, "word_running_count"))
     size_ms = size_seconds * 1000
     lines = text_lines(spark, data_dir).select(
         ts_window_start("arrival_ts", size_ms).alias("_wstart"), "value")

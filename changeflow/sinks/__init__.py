@@ -1,9 +1,8 @@
 """Writers for job results: partitions, JSON lines, per-table folders and topic records."""
 
 from changeflow.sinks.files import (
-    overwrite_partition, read_partitions, write_json_lines, write_by_topic, write_topic_records,
-    write_table,
+    overwrite_partition, read_partitions, store_offsets, stored, write_json_lines, write_table,
 )
 
-__all__ = ["overwrite_partition", "read_partitions", "write_json_lines", "write_by_topic",
-           "write_topic_records", "write_table"]
+__all__ = ["overwrite_partition", "read_partitions", "store_offsets", "stored",
+           "write_json_lines", "write_table"]

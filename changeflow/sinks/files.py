@@ -3,10 +3,9 @@
 * ``overwrite_partition`` replaces one ``dt=`` folder of a partitioned Parquet table and
   leaves the other days alone.  Overwriting the folder (not the table) also works when the
   job reads another partition of the same table, and an empty result still empties it.
-* ``write_json_lines`` / ``write_by_topic`` land one UTF-8 JSON text per line, in one folder
-  or one folder per ``topic`` value.  ``maxRecordsPerFile`` bounds part files.
-* ``write_topic_records`` lands ``topic, key, value`` records in the layout a message-bus
-  sink takes, for buses without a connector on the classpath.
+* ``write_json_lines`` lands one UTF-8 JSON text per line; ``maxRecordsPerFile`` bounds part files.
+* ``stored`` writes a result as a table and returns what was written.
+* ``store_offsets`` keeps the log positions from which a capture can resume.
 """
 
 from __future__ import annotations
@@ -45,6 +44,12 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def stored(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``rows`` to a folder that must not exist yet and return the table read from it."""
+    write_table(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_json_lines(rows: DataFrame, path: str, value: str = "value",
                      max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
                      mode: str = "append") -> str:
@@ -54,36 +59,8 @@ def write_json_lines(rows: DataFrame, path: str, value: str = "value",
     return path
 
 
-def write_by_topic(rows: DataFrame, path: str, topic: str = "topic", value: str = "value",
-                   max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
-                   mode: str = "append") -> str:
-    """Land each ``value`` line in the folder of its ``topic`` (``topic=db.table``)."""
-    (rows.select(F.col(topic).alias("topic"), F.col(value).alias("value")).write.mode(mode)
-     .option("maxRecordsPerFile", str(max_records_per_file)).partitionBy("topic").text(path))
-    return path
-
-
-def write_topic_records(rows: DataFrame, path: str, mode: str = "append") -> str:
-    """Land ``topic, key, value`` (binary) records as Parquet, partitioned by topic."""
-    rows.select("topic", "key", "value", *[c for c in rows.columns if c not in ("topic", "key", "value")]) \
-        .write.mode(mode).partitionBy("topic").parquet(path)
-    return path
-
-
-def write_labelled(rows: DataFrame, root: str, label: str, batch_id: int | None = None) -> str:
-    """Write a job's result under ``label=<label>`` (and ``batch=<id>`` for stream batches).
-
-    Overwriting that one folder makes a replayed micro-batch land exactly once.
-    """
-    path = f"{root.rstrip('/')}/label={label}"
-    if batch_id is not None:
-        path = f"{path}/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(path)
-    return path
-
-
 def store_offsets(offsets: DataFrame, path: str) -> str:
-    """Store resume offsets (one row per table) where a restarted capture reads them.
+    """Store resume offsets (one row per table) where ``read_resume_offset`` finds them.
 
     Each store adds a new ``stored_at=<epoch ms>`` folder; readers take the newest, so
     nothing earlier is removed.

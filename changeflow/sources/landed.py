@@ -20,6 +20,13 @@ def read_landed_changes(spark: SparkSession, path: str, row_schema: StructType)
     return spark.read.schema(schema).json(path)
 
 
+def newest_offsets(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The offsets stored last below ``path``, with the columns of ``like``."""
+    schema = StructType([*like.schema.fields, StructField("stored_at", LongType())])
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where(F.col("stored_at") == rows.select(F.max("stored_at")).scalar()).select(*like.columns)
+
+
 def read_resume_offset(spark: SparkSession, path: str, db: str, table: str) -> tuple[str, int] | None:
     """The stored (file, pos) a restarted capture of ``db.table`` starts from, if any.
 

@@ -2,94 +2,126 @@
 
 The change log is read as a stream; repeated deliveries are dropped with the stream's
 state; each output goes through a file sink whose commit log, together with the
-checkpoint, makes a restart lose and repeat nothing.  Envelopes lacking their image land
+checkpoint, makes a restart lose and repeat nothing.  Envelopes without a usable image land
 in a quarantine folder next to the output.
+
+Each job returns what it landed.  With ``available_now=False`` it returns its running
+queries instead (to watch, await or stop); they look for new input at each trigger interval.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.plans.capture import captured_tables, package_change_records, routed_records
+from changeflow.operators import envelopes as env
+from changeflow.operators.retract import delimited, retractions
+from changeflow.plans.capture import PACKAGE_PROJECTION, captured_tables, package_change_records, routed_records
+from changeflow.plans.changes import split_table_name
 from changeflow.sinks.files import DEFAULT_MAX_RECORDS_PER_FILE
+from changeflow.sources.tables import stream_table
 from changeflow.streaming.jobs import _root
 from changeflow.streaming.runner import run
-from changeflow.sources.tables import stream_table
+
+#: Fields of a landed JSON line that describe the change.
+LINE_METADATA = "_sec BIGINT, _op STRING, _pos BIGINT"
+
+
+def _changes(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return stream_table(spark, data_dir, "change_envelopes", max_files_per_trigger)
 
 
-def _once(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    return stream_table(spark, data_dir, "change_envelopes", max_files_per_trigger).dropDuplicates(["seq"])
+def _landed_lines(spark: SparkSession, path: str, partition: str) -> DataFrame:
+    """Landed JSON lines (``value``) with their metadata fields and their folder's ``partition`` column."""
+    lines = spark.read.schema(f"value STRING, {partition} STRING").text(path)
+    return lines.select("*", F.inline(F.array(F.from_json("value", LINE_METADATA))))
 
 
 def capture_package_changes(spark: SparkSession, data_dir: str, out_root: str | None = None,
                             table: str = "shop.package_info", start="initial",
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             roll_interval: str = "30 seconds",
-                            max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
-    """Append the table's flat JSON change lines to ``<out_root>/records``.
+                            max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE
+                            ) -> DataFrame | list[StreamingQuery]:
+    """Append the table's flat JSON change lines to ``<out_root>/records``, by database log file.
 
     Also records where the initial snapshot ended (``<out_root>/snapshot_end``) so a later
-    capture can start from that offset, and sets aside image-less envelopes.
+    capture can start from that offset, and sets aside envelopes without a usable image.
     """
-    root = _root(spark, out_root, "cdc_capture_package_changes")
-    rows = _once(spark, data_dir, max_files_per_trigger)
-    records, quarantined = package_change_records(rows, table, start)
-    lines = (records.select("value").writeStream.format("text")
+    root = _root(spark, out_root, "capture_package_changes")
+    rows = env.for_table(_changes(spark, data_dir, max_files_per_trigger), *split_table_name(table))
+    records, quarantined = package_change_records(rows.dropDuplicates(["seq"]), table, start)
+    lines = (records.select("_file_seq", "value").writeStream.format("text").partitionBy("_file_seq")
              .option("path", f"{root}/records").option("maxRecordsPerFile", str(max_records_per_file)))
-    run(lines, f"{root}/checkpoint/records", available_now, roll_interval)
-    run(quarantined.writeStream.format("parquet").option("path", f"{root}/quarantine"),
-        f"{root}/checkpoint/quarantine", available_now, roll_interval)
-    ends = rows.where(F.col("source.snapshot") == "last").select(
-        F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
-        F.col("source.file").alias("file"), F.col("source.pos").alias("pos"))
-    run(ends.writeStream.format("parquet").option("path", f"{root}/snapshot_end"),
-        f"{root}/checkpoint/snapshot_end", available_now, roll_interval)
-    return spark.read.text(f"{root}/records")
+    ends = (rows.where(F.col("source.snapshot") == "last").dropDuplicates(["seq"])
+            .select(F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
+                    F.col("source.file").alias("file"), F.col("source.pos").alias("pos")))
+    queries = [
+        run(lines, f"{root}/checkpoint/records", available_now, roll_interval),
+        run(quarantined.writeStream.format("parquet").option("path", f"{root}/quarantine"),
+            f"{root}/checkpoint/quarantine", available_now, roll_interval),
+        run(ends.writeStream.format("parquet").option("path", f"{root}/snapshot_end"),
+            f"{root}/checkpoint/snapshot_end", available_now, roll_interval),
+    ]
+    if not available_now:
+        return queries
+    return _landed_lines(spark, f"{root}/records", "_file_seq").select(
+        "_sec", "_op", F.col("_file_seq").cast("bigint").alias("_file_seq"), "_pos", "value")
 
 
 def capture_by_table(spark: SparkSession, data_dir: str, out_root: str | None = None,
                      max_files_per_trigger: int | None = None, available_now: bool = True,
                      roll_interval: str = "30 seconds",
-                     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
+                     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE
+                     ) -> DataFrame | list[StreamingQuery]:
     """Land every captured table's JSON change lines in ``<out_root>/tables/topic=<db.table>``.
 
     Part files roll every trigger (``roll_interval``) or after ``max_records_per_file`` rows.
     """
-    root = _root(spark, out_root, "cdc_capture_by_table_to_folders")
-    rows = _once(spark, data_dir, max_files_per_trigger)
-    records, quarantined = routed_records(rows, captured_tables(spark, data_dir))
+    root = _root(spark, out_root, "capture_by_table")
+    records, quarantined = _captured_records(spark, data_dir, max_files_per_trigger)
     lines = (records.select("topic", "value").writeStream.format("text").partitionBy("topic")
              .option("path", f"{root}/tables").option("maxRecordsPerFile", str(max_records_per_file)))
-    run(lines, f"{root}/checkpoint/tables", available_now, roll_interval)
-    run(quarantined.writeStream.format("parquet").option("path", f"{root}/quarantine"),
-        f"{root}/checkpoint/quarantine", available_now, roll_interval)
-    return spark.read.text(f"{root}/tables")
+    queries = [
+        run(lines, f"{root}/checkpoint/tables", available_now, roll_interval),
+        run(quarantined.writeStream.format("parquet").option("path", f"{root}/quarantine"),
+            f"{root}/checkpoint/quarantine", available_now, roll_interval),
+    ]
+    if not available_now:
+        return queries
+    return _landed_lines(spark, f"{root}/tables", "topic").select("_sec", "topic", "_op", "_pos", "value")
+
+
+def _captured_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None):
+    """Records and set-aside envelopes of the captured tables, each delivery once."""
+    tables = captured_tables(spark, data_dir)
+    rows = env.for_tables(_changes(spark, data_dir, max_files_per_trigger), tables)
+    return routed_records(rows.dropDuplicates(["seq"]), tables)
 
 
 def deliver_topics(spark: SparkSession, data_dir: str, out_root: str | None = None,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   kafka_options: dict | None = None, trigger_interval: str = "60 seconds") -> DataFrame:
+                   kafka_options: dict | None = None, trigger_interval: str = "60 seconds"
+                   ) -> DataFrame | list[StreamingQuery]:
     """Publish each captured change once to its ``db.table`` topic.
 
-    With ``kafka_options`` (``kafka.bootstrap.servers`` ...) the records go to Kafka; that
-    sink is at-least-once, so consumers drop repeats by topic and ``_sec``.  Without them
-    the records land in ``<out_root>/topics`` through the file sink, whose commit log makes
-    delivery exactly-once across failures and restarts.  Returns the delivered records.
+    With ``kafka_options`` (``kafka.bootstrap.servers`` ...) the records go to Kafka and the running
+    or finished query is returned; that sink is at-least-once, so consumers drop repeats by topic and
+    ``_sec``.  Without them the records land in ``<out_root>/topics`` through the file sink, whose
+    commit log makes delivery exactly-once across failures and restarts.
     """
-    root = _root(spark, out_root, "cdc_exactly_once_topic_delivery")
-    rows = _once(spark, data_dir, max_files_per_trigger)
-    records, _ = routed_records(rows, captured_tables(spark, data_dir))
+    root = _root(spark, out_root, "topic_delivery")
+    records, _ = _captured_records(spark, data_dir, max_files_per_trigger)
     framed = records.select(F.col("_sec").alias("seq"), "topic", F.lit(None).cast("binary").alias("key"),
                             F.encode("value", "UTF-8").alias("value"))
     if kafka_options:
-        writer = framed.select("topic", "key", "value").writeStream.format("kafka")
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-        run(writer, f"{root}/checkpoint/kafka", available_now, trigger_interval)
-        return framed
+        writer = framed.select("topic", "key", "value").writeStream.format("kafka").options(**kafka_options)
+        return [run(writer, f"{root}/checkpoint/kafka", available_now, trigger_interval)]
     writer = framed.writeStream.format("parquet").partitionBy("topic").option("path", f"{root}/topics")
-    run(writer, f"{root}/checkpoint/topics", available_now, trigger_interval)
+    query = run(writer, f"{root}/checkpoint/topics", available_now, trigger_interval)
+    if not available_now:
+        return [query]
     return spark.read.schema("seq BIGINT, key BINARY, value BINARY, topic STRING").parquet(f"{root}/topics") \
         .select("seq", "topic", "key", "value")
 
@@ -97,27 +129,16 @@ def deliver_topics(spark: SparkSession, data_dir: str, out_root: str | None = No
 def retract_report(spark: SparkSession, data_dir: str, out_root: str | None = None,
                    table: str = "shop.package_info", label: str = "package_info",
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   trigger_interval: str = "60 seconds") -> DataFrame:
-    """Additions and retractions of a table as BEL-separated lines in a labelled result table.
-
-    Each micro-batch lands in ``<out_root>/result/label=<label>/batch=<id>`` (overwritten on
-    replay), so the table holds every line once.
-    """
-    from changeflow.operators import envelopes as env
-    from changeflow.operators.retract import delimited, retractions
-    from changeflow.plans.capture import PACKAGE_PROJECTION
-    from changeflow.plans.changes import split_table_name
-    from changeflow.sinks.files import write_labelled
-
-    root = _root(spark, out_root, "cdc_retract_report")
-    db, name = split_table_name(table)
-    rows = env.drop_tombstones(env.for_table(_once(spark, data_dir, max_files_per_trigger), db, name))
+                   trigger_interval: str = "60 seconds") -> DataFrame | list[StreamingQuery]:
+    """Additions and retractions of a table as BEL-separated lines in a labelled result table,
+    ``<out_root>/result/label=<label>``, which holds every line once."""
+    root = _root(spark, out_root, "retract_report")
+    rows = env.for_table(_changes(spark, data_dir, max_files_per_trigger), *split_table_name(table))
     cols = [c.strip().split(" ")[0] for c in PACKAGE_PROJECTION.split(",")]
-    out = retractions(rows, PACKAGE_PROJECTION).select("seq", "idx", "op", *cols,
-                                                        delimited(["op", *cols]).alias("line"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_labelled(batch, f"{root}/result", label, batch_id)
-
-    run(out.writeStream.foreachBatch(write), f"{root}/checkpoint", available_now, trigger_interval)
-    return spark.read.parquet(f"{root}/result").where(F.col("label") == label).drop("label", "batch")
+    out = retractions(env.drop_tombstones(rows).dropDuplicates(["seq"]), PACKAGE_PROJECTION).select(
+        "seq", "idx", "op", *cols, delimited(["op", *cols]).alias("line"), F.lit(label).alias("label"))
+    writer = out.writeStream.format("parquet").partitionBy("label").option("path", f"{root}/result")
+    query = run(writer, f"{root}/checkpoint", available_now, trigger_interval)
+    if not available_now:
+        return [query]
+    return spark.read.schema(out.schema).parquet(f"{root}/result").where(F.col("label") == label).drop("label")

@@ -21,7 +21,7 @@ from changeflow.operators.ordered import running_max_before
 from changeflow.plans.changes import LOG_ORDER, registry_typed, split_table_name
 from changeflow.session import run_dir
 from changeflow.sources.tables import registry_schema, stream_table
-from changeflow.streaming.runner import VersionedTable, complete_sink, fold_sink, run
+from changeflow.streaming.runner import VersionedTable, changed_rows_sink, complete_sink, fold_sink, newest_rows, run
 
 HOUR_MS = 3_600_000
 
@@ -32,26 +32,29 @@ def _root(spark: SparkSession, out_root: str | None, job: str) -> str:
 
 def word_counts(spark: SparkSession, data_dir: str, out_root: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Case-sensitive word counts kept up to date as word lines land."""
+    """Case-sensitive word counts kept up to date as word lines land; a batch writes only changed counts."""
     root = _root(spark, out_root, "stream_word_counts")
     lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger)
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     table = VersionedTable(f"{root}/result")
-    run(counts.writeStream.outputMode("complete").foreachBatch(complete_sink(table)), f"{root}/checkpoint")
-    return table.read(spark, "word STRING, n BIGINT")
+    run(counts.writeStream.outputMode("update").foreachBatch(changed_rows_sink(table)), f"{root}/checkpoint")
+    return newest_rows(table, spark, "word STRING, n BIGINT", ["word"])
 
 
 def device_model_counts(spark: SparkSession, data_dir: str, out_root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reports per (send_date, model) kept up to date; malformed lines land in a quarantine folder."""
+    """Reports per (send_date, model) kept up to date; a batch writes only changed counts.
+
+    Malformed lines land in a quarantine folder.
+    """
     root = _root(spark, out_root, "stream_device_model_counts")
     lines = stream_table(spark, data_dir, "device_lines", max_files_per_trigger)
     good, bad = parse_device_lines(lines)
     counts = good.groupBy("send_date", "model_name").agg(F.count(F.lit(1)).alias("n"))
     table = VersionedTable(f"{root}/result")
-    run(counts.writeStream.outputMode("complete").foreachBatch(complete_sink(table)), f"{root}/checkpoint")
+    run(counts.writeStream.outputMode("update").foreachBatch(changed_rows_sink(table)), f"{root}/checkpoint")
     run(bad.writeStream.format("parquet").option("path", f"{root}/quarantine"), f"{root}/checkpoint_quarantine")
-    return table.read(spark, "send_date STRING, model_name STRING, n BIGINT")
+    return newest_rows(table, spark, "send_date STRING, model_name STRING, n BIGINT", ["send_date", "model_name"])
 
 
 def dedupe_envelopes(spark: SparkSession, data_dir: str, out_root: str | None = None,

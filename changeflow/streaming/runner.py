@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 VERSION_PREFIX = "v="
@@ -77,6 +78,21 @@ class VersionedTable:
         return self.read(spark, schema, older[-1]) if older else None
 
 
+def changed_rows_sink(table: VersionedTable) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for update-mode aggregates: each version holds the rows that changed."""
+    return lambda batch, batch_id: table.write(batch, batch_id)
+
+
+def newest_rows(table: VersionedTable, spark: SparkSession, schema: str, keys: list[str]) -> DataFrame:
+    """What a table of changed rows holds in the end: the row of each key's newest version."""
+    paths = [table.path(v) for v in table.versions(spark)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, v BIGINT").option("basePath", table.root).parquet(*paths)
+    values = [c for c in rows.columns if c not in (*keys, "v")]
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "v").alias(c) for c in values])
+
+
 def complete_sink(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     """foreachBatch function for complete-mode aggregates: each batch is the whole result."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -134,24 +134,25 @@ def test_partition_publish_keeps_other_days_and_reruns(spark, small_dir, scratch
 
 
 def test_quarantine_split_keeps_every_envelope_once(spark, small_dir, scratch):
-    passed, bad = capture.write_quarantine(spark, small_dir, os.path.join(scratch, "q"))
-    total = spark.read.parquet(os.path.join(small_dir, "change_envelopes.parquet")).count()
-    p, b = spark.read.parquet(passed), spark.read.parquet(bad)
-    assert p.count() + b.count() == total and "reason" in b.columns and b.where("reason IS NULL").count() == 0
+    passed, bad = capture.checked_envelopes(spark, small_dir, os.path.join(scratch, "q"))
+    log = spark.read.parquet(os.path.join(small_dir, "change_envelopes.parquet"))
+    both = passed.unionByName(bad.drop("reason"))
+    assert both.exceptAll(log).count() == 0 and log.exceptAll(both).count() == 0
+    assert bad.count() and bad.where("reason IS NULL").count() == 0
 
 
 def test_capture_resumes_from_stored_offsets(spark, small_dir, scratch):
     from changeflow.plans import monitoring
-    from changeflow.sinks.files import store_offsets
     from changeflow.sources.landed import read_resume_offset
-    ends = capture.snapshot_end_offset(spark, small_dir)
-    path = store_offsets(ends, os.path.join(scratch, "offsets"))
+    path = os.path.join(scratch, "offsets")
+    ends = capture.stored_snapshot_end(spark, small_dir, path)
     first = ends.first()
     start = read_resume_offset(spark, path, first.db, first.tbl)
     assert start == (first.file, first.pos)
     resumed = capture.capture_package_changes(spark, small_dir, table=f"{first.db}.{first.tbl}", start=start)
     assert resumed.where("_op = 'SNAPSHOT'").count() == 0 and resumed.count() > 0
-    stored = store_offsets(monitoring.resume_offsets(spark, small_dir), os.path.join(scratch, "resume"))
+    stored = os.path.join(scratch, "resume")
+    assert monitoring.stored_resume_offsets(spark, small_dir, stored).count() == 3
     assert read_resume_offset(spark, stored, "shop", "package_order") is not None
 
 

@@ -118,7 +118,6 @@ def _land_change_log(spark, src, landing):
 
 
 def test_capture_streams_lose_and_repeat_nothing_across_restart(spark, data_root, scratch):
-    from collections import Counter
     from changeflow.plans import capture as batch_capture
     from changeflow.streaming import capture
     src = os.path.join(data_root, "odd")
@@ -132,12 +131,23 @@ def test_capture_streams_lose_and_repeat_nothing_across_restart(spark, data_root
     package = capture.capture_package_changes(spark, landing, out_root=roots["package"])
     tables = capture.capture_by_table(spark, landing, out_root=roots["tables"])
     topics = capture.deliver_topics(spark, landing, out_root=roots["topics"])
-    assert Counter(r.value for r in package.collect()) == Counter(
-        r.value for r in batch_capture.capture_package_changes(spark, src).collect())
-    assert Counter((r.topic, r.value) for r in tables.collect()) == Counter(
-        (r.topic, r.value) for r in batch_capture.capture_by_table(spark, src).collect())
+    assert rows_of(package) == rows_of(batch_capture.capture_package_changes(spark, src))
+    assert rows_of(tables) == rows_of(batch_capture.capture_by_table(spark, src))
     assert rows_of(topics) == rows_of(batch_capture.topic_records(spark, src))
-    assert spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).count() > 0
+    assert rows_of(spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).distinct()) == rows_of(
+        batch_capture.snapshot_end_offset(spark, src).where("db = 'shop' AND tbl = 'package_info'"))
+
+
+def test_live_capture_returns_its_running_queries(spark, small_dir, scratch):
+    from changeflow.streaming import capture
+    queries = capture.deliver_topics(spark, small_dir, out_root=scratch, available_now=False)
+    try:
+        assert [q.isActive for q in queries] == [True]
+        queries[0].processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert spark.read.parquet(os.path.join(scratch, "topics")).count() > 0
 
 
 def test_wall_clock_windows_count_every_token(spark, sf_dir):
