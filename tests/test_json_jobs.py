@@ -12,6 +12,9 @@ import pytest
 from changeflow.plans import capture, monitoring
 
 
+ABSENT = object()
+
+
 def _load(data_dir):
     df = pd.read_parquet(os.path.join(data_dir, "change_envelopes.parquet"))
     return df.drop_duplicates(subset=["seq"])
@@ -37,18 +40,20 @@ def _updates(df):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_row_image_diff(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    want = set()
+    want = {}
     for r in _updates(_load(data_dir)).itertuples():
         b, a = _parse(r.before), _parse(r.after)
         for k in set(b) | set(a):
             if k not in b or k not in a or not _same(b[k], a[k]):
-                want.add((r.seq, k, k in b, k in a))
-    got_rows = monitoring.row_image_diff(spark, data_dir).collect()
-    got = {(r.seq, r.field, r.old_value is not None, r.new_value is not None) for r in got_rows}
-    assert got == want
-    for r in got_rows[:500]:
-        if r.old_value is not None and r.new_value is not None:
-            assert not _same(_parse(r.old_value), _parse(r.new_value))
+                want[r.seq, k] = (r.source["db"], r.source["table"], a.get("id"), b.get(k, ABSENT), a.get(k, ABSENT))
+    got = monitoring.row_image_diff(spark, data_dir).collect()
+    assert Counter((r.seq, r.field) for r in got) == Counter(want.keys())
+    for r in got:
+        db, tbl, row_id, old, new = want[r.seq, r.field]
+        assert (r.db, r.tbl, r.id) == (db, tbl, row_id)
+        for text, value in ((r.old_value, old), (r.new_value, new)):
+            assert (text is None) == (value is ABSENT)
+            assert text is None or _same(_parse(text), value)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
