@@ -7,7 +7,7 @@ with map-side partial aggregation so hot tables and keys shrink before the shuff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.cdc import file_number, image_id, is_snapshot_read
@@ -117,13 +117,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), "before", "after"),
         ["seq", "db", "tbl", "commit_ms"])
 
-    def null_or_absent(m, k):
-        v = F.try_element_at(F.col(m), k)
+    def null_or_absent(v):
         return v.isNull() | F.is_variant_null(v)
-    carried = F.transform(_all_keys(), lambda k: F.struct(
-        k.alias("field"), (null_or_absent("_b", k) & null_or_absent("_a", k)).alias("_all_null")))
+    carried = _per_field(lambda field, old, new: null_or_absent(old) & null_or_absent(new))
     once = distinct_deliveries(parsed.select("seq", "db", "tbl", "commit_ms", carried.alias("_fields")))
-    per = once.select("db", "tbl", ms_to_utc_date("commit_ms").alias("day"), "commit_ms", F.inline("_fields"))
+    per = once.select("db", "tbl", ms_to_utc_date("commit_ms").alias("day"), "commit_ms",
+                      F.explode("_fields").alias("field", "_all_null"))
     return per.groupBy("db", "tbl", "day", "field").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_all_null"), 1)).alias("n_null"),
         F.min("commit_ms").alias("first_seen_ms"))
@@ -138,9 +137,10 @@ def _parsed_images(rows: DataFrame, keep: list) -> DataFrame:
         image_fields("before").alias("_b"), image_fields("after").alias("_a")))))
 
 
-def _all_keys():
-    empty = F.array().cast("array<string>")
-    return F.array_union(F.coalesce(F.map_keys("_b"), empty), F.coalesce(F.map_keys("_a"), empty))
+def _per_field(value) -> Column:
+    """``value(field, old, new)`` for every field of the two parsed images, as a map by field."""
+    none = F.from_json(F.lit("{}"), "map<string,variant>")
+    return F.map_zip_with(F.coalesce("_b", none), F.coalesce("_a", none), value)
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -191,30 +191,23 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed_images(rows, ["seq", "db", "tbl", "commit_ms", "id"])
 
 
-def _old_and_new(k):
-    return F.try_element_at(F.col("_b"), k), F.try_element_at(F.col("_a"), k)
-
-
 def row_image_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per update, each field whose value differs between the before and after images.
 
-    The changed fields are picked per update with a higher-order ``filter`` over the union
-    of both images' keys, so only changed fields are shuffled and become rows.
+    Fields are compared within the update's row, so only changed ones are shuffled and become rows.
     """
-    changed = F.filter(_all_keys(), lambda k: values_differ(*_old_and_new(k)))
-
-    def entry(k):
-        old, new = _old_and_new(k)
-        return F.struct(k.alias("field"), F.to_json(old).alias("old_value"), F.to_json(new).alias("new_value"))
-    once = distinct_deliveries(_updates(spark, data_dir).select(
-        "seq", "db", "tbl", "id", F.transform(changed, entry).alias("_changes")))
-    return once.select("seq", "db", "tbl", "id", F.inline("_changes"))
+    changes = F.map_filter(_per_field(lambda field, old, new: F.when(
+        values_differ(old, new), F.struct(F.to_json(old).alias("old_value"), F.to_json(new).alias("new_value")))),
+        lambda field, change: change.isNotNull())
+    once = distinct_deliveries(_updates(spark, data_dir).select("seq", "db", "tbl", "id", changes.alias("_changes")))
+    return once.select("seq", "db", "tbl", "id", F.explode("_changes").alias("field", "_change")).select(
+        "seq", "db", "tbl", "id", "field", "_change.*")
 
 
 def noop_updates(spark: SparkSession, data_dir: str, ignore: str = "update_time") -> DataFrame:
     """Updates per table and day, and how many change nothing but ``ignore``."""
-    changed = F.exists(F.array_remove(_all_keys(), ignore), lambda k: values_differ(*_old_and_new(k)))
-    noop = F.col("_b").isNotNull() & F.col("_a").isNotNull() & ~changed
+    differs = _per_field(lambda field, old, new: (field != ignore) & values_differ(old, new))
+    noop = F.col("_b").isNotNull() & F.col("_a").isNotNull() & ~F.exists(F.map_values(differs), lambda d: d)
     once = distinct_deliveries(_updates(spark, data_dir).select(
         "seq", "db", "tbl", ms_to_utc_date("commit_ms").alias("day"), noop.alias("_noop")))
     return once.groupBy("db", "tbl", "day").agg(
