@@ -20,17 +20,21 @@ BEL = "\u0007"
 
 
 def retractions(envelopes: DataFrame, schema: str) -> DataFrame:
-    """``seq, idx, op`` plus the columns of ``schema`` read from the row each entry carries."""
+    """``seq, idx, op`` plus the columns of ``schema`` read from the row each entry carries.
+
+    An image that is no JSON object counts as missing.
+    """
     op = F.col("op")
+    has_before, has_after = (F.json_object_keys(image).isNotNull() for image in ("before", "after"))
     before = F.struct(F.lit(DELETE).alias("op"), F.col("before").alias("image"))
     after = F.struct(F.lit(INSERT).alias("op"), F.col("after").alias("image"))
     empty = F.array().cast("array<struct<op:string,image:string>>")
     entries = (F.when(is_snapshot_read() | op.isin("c", "r"),
-                      F.when(F.col("after").isNotNull(), F.array(after)).otherwise(empty))
-               .when(op == "d", F.when(F.col("before").isNotNull(), F.array(before)).otherwise(empty))
+                      F.when(has_after, F.array(after)).otherwise(empty))
+               .when(op == "d", F.when(has_before, F.array(before)).otherwise(empty))
                .when(op == "t", empty)
-               .when(F.col("after").isNotNull(),
-                     F.when(F.col("before").isNotNull(), F.array(before, after)).otherwise(F.array(after)))
+               .when(has_after,
+                     F.when(has_before, F.array(before, after)).otherwise(F.array(after)))
                .otherwise(empty))
     exploded = envelopes.select("seq", F.posexplode(entries).alias("idx", "_e"))
     return exploded.select("seq", F.col("idx").cast("int").alias("idx"), F.col("_e.op").alias("op"),

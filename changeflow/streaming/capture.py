@@ -126,19 +126,25 @@ def deliver_topics(spark: SparkSession, data_dir: str, out_root: str | None = No
         .select("seq", "topic", "key", "value")
 
 
-def retract_report(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                   table: str = "shop.package_info", label: str = "package_info",
-                   max_files_per_trigger: int | None = None, available_now: bool = True,
-                   trigger_interval: str = "60 seconds") -> DataFrame | list[StreamingQuery]:
+def retract_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Additions and retractions of the package table, as ``labelled_retractions`` stores them."""
+    return labelled_retractions(spark, data_dir, out_root).drop("label")
+
+
+def labelled_retractions(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         table: str = "shop.package_info", label: str = "package_info",
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         trigger_interval: str = "60 seconds") -> DataFrame | list[StreamingQuery]:
     """Additions and retractions of a table as BEL-separated lines in a labelled result table,
     ``<out_root>/result/label=<label>``, which holds every line once."""
     root = _root(spark, out_root, "retract_report")
     rows = env.for_table(_changes(spark, data_dir, max_files_per_trigger), *split_table_name(table))
     cols = [c.strip().split(" ")[0] for c in PACKAGE_PROJECTION.split(",")]
     out = retractions(env.drop_tombstones(rows).dropDuplicates(["seq"]), PACKAGE_PROJECTION).select(
-        "seq", "idx", "op", *cols, delimited(["op", *cols]).alias("line"), F.lit(label).alias("label"))
+        F.lit(label).alias("label"), "seq", "idx", "op", *cols, delimited(["op", *cols]).alias("line"))
     writer = out.writeStream.format("parquet").partitionBy("label").option("path", f"{root}/result")
     query = run(writer, f"{root}/checkpoint", available_now, trigger_interval)
     if not available_now:
         return [query]
-    return spark.read.schema(out.schema).parquet(f"{root}/result").where(F.col("label") == label).drop("label")
+    return spark.read.schema(out.schema).parquet(f"{root}/result").where(F.col("label") == label) \
+        .select(*out.columns)

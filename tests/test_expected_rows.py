@@ -97,3 +97,9 @@ def test_history_of_one_busy_row_spreads_over_blocks(spark, scratch):
     assert got == [(i, i, i + 1 if i < n else None) for i in range(1, n + 1)]
     places = spark.range(1, n + 1).select(keyed_state.log_place(F.lit(7), F.col("id") * 10).alias("place"))
     assert with_order_blocks(places, "place", blocks=8).select(BLOCK).distinct().count() == 8
+
+
+def test_broken_images_emit_nothing(spark, scratch):
+    rows = [(1, "u", A[:9], B, _at(1, 1, 1), 1), (2, "c", None, "[1]", _at(1, 2, 1), 1), (3, "d", A[:9], None, _at(1, 3, 1), 1)]
+    report = capture.retract_report(spark, _written(spark, scratch, rows))
+    assert [(r.seq, r.idx, r.op, r.name) for r in report.collect()] == [(1, 0, "INSERT", "b")]
