@@ -12,8 +12,8 @@ The merge is written as two parts whose union is the next day:
 * every snapshot row left-joined to the kept change of its key (NULL keys never match);
 * kept INSERT/UPDATEs whose key is not in the snapshot (NULL keys included), once each.
 
-Both parts read the same latest changes, so Spark computes them once.  Left and anti joins can be
-split by adaptive execution when one key is repeated on many snapshot rows.
+Each part computes the latest changes from its input; write them to a table first where that
+matters.  Left and anti joins can be split by adaptive execution when one key is repeated on many snapshot rows.
 ``merge_snapshot_full_outer`` is the same merge as one full outer join (the shape of a warehouse
 ``FULL JOIN`` statement); a full outer join cannot be split on a hot key, so the jobs use the
 two-part form.
