@@ -250,11 +250,16 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:
-    """``sequence_id, token_ids, doc_ids, lengths``: the training sequences of placed pieces with ``token_ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    """``sequence_id, token_ids, doc_ids, starts, lengths``: the training sequences of placed pieces with ``token_ids``.
+
+    The arrays have an entry for each piece, in the order of the tokens: its document, how many of
+    the document's ids stand before it, and how many it holds.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "token_ids")))
     return (pieces.groupBy("sequence_id").agg(parts.alias("p"))
             .select("sequence_id", F.aggregate("p.token_ids", F.lit(b""), lambda x, y: F.concat(x, y)).alias("token_ids"),
-                    F.col("p.doc_id").alias("doc_ids"), F.col("p.length").alias("lengths")))
+                    F.col("p.doc_id").alias("doc_ids"), F.col("p.start").alias("starts"),
+                    F.col("p.length").alias("lengths")))
 
 
 def packed_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.decontamination import without_benchmark_passages
 from changeflow.llm.language import identify_languages, learn_languages
 from changeflow.llm.minhash import near_duplicates
-from changeflow.llm.packing import packed_pieces
+from changeflow.llm.packing import assign_sequences, packed_sequences, tokenized_pieces
 from changeflow.llm.secret_scan import find_secrets, redacted
 from changeflow.llm.shared import written
 from changeflow.sources.tables import read_table
@@ -47,8 +47,9 @@ def no_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document's tokens stand in the training sequences."""
-    return packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The training sequences: their token ids, and the pieces of documents that these come from."""
+    pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed_sequences(assign_sequences(pieces))
 
 
 STAGES = [

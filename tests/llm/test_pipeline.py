@@ -1,6 +1,10 @@
 """The corpus pipeline over small tables: every stage acts, and hands on whole rows."""
 
+import os
+from collections import Counter
+
 import corpus_pipeline
+from changeflow.llm.packing import tokenized_pieces
 from changeflow.sources.tables import read_table
 
 
@@ -14,4 +18,13 @@ def test_stages(spark, data_root):
             assert kept.columns == columns and 0.8 * docs.count() < kept.count() <= docs.count()
             docs = kept
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
-        assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+        assert packed.selectExpr("explode(doc_ids)").distinct().count() == docs.select("doc_id").distinct().count()
+        found = Counter()
+        for r in packed.collect():
+            at = 0
+            for doc, start, length in zip(r.doc_ids, r.starts, r.lengths):
+                found[doc, start, bytes(r.token_ids[4 * at: 4 * (at + length)])] += 1
+                at += length
+            assert len(r.token_ids) == 4 * at <= 4 * 4096
+        pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        assert found == Counter((r.doc_id, r.start, bytes(r.token_ids)) for r in pieces.collect())
