@@ -19,14 +19,17 @@ from changeflow.llm.shared import written
 from changeflow.sources.tables import read_table
 
 _FLAGS = re.ASCII
+#: Up to the END line, if one comes before the next BEGIN line; else header lines and what looks like a key's body.
+_PRIVATE_KEY = re.compile(r"""-----BEGIN\ [A-Z ]*PRIVATE\ KEY(?:\ BLOCK)?-----
+    (?: (?:[^-]++|-(?!----(?:BEGIN|END)\ ))*+ -----END\ [A-Z ]*PRIVATE\ KEY(?:\ BLOCK)?-----
+      | (?:(?:\s|\\[nr])*[A-Za-z][A-Za-z0-9-]*:\ (?:[^\n\\]|\\(?![nr]))*+)*+ (?:[A-Za-z0-9+/=\s]|\\[nr])*+ )""", _FLAGS | re.VERBOSE)
 #: Kind: pattern, and how long a match (or its second group) must be.  The first three come first in ties.
 RULES = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                           _FLAGS | re.IGNORECASE), 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+", _FLAGS), 20),
     "hex": (re.compile(r"[0-9a-f]{24,}", _FLAGS), 24),
-    "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
-                               _FLAGS), 0),
+    "private_key": (_PRIVATE_KEY, 0),
     "github": (re.compile(r"\bgh[opsur]_[A-Za-z0-9]{36,}", _FLAGS), 0),
     "slack": (re.compile(r"\bxox[abeoprs]-[A-Za-z0-9-]{10,}", _FLAGS), 0),
 }

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.decontamination import benchmark_passages, without_benchmark_passages
 from changeflow.llm.licenses import license_report
-from changeflow.llm.secret_scan import KINDS, find_secrets, redacted, scan_unseen
+from changeflow.llm.secret_scan import KINDS, find_secrets, redacted, scan_unseen, secrets_in
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
 
@@ -43,6 +43,24 @@ def test_secrets_once_per_content(spark):
     assert find_secrets(later, ledger).where("size(findings) > 0").count() == 2
 
 
+def test_private_keys_are_found_whole():
+    body = "MIIEow/IBAAKCAQEA+\nq83vEjRWeJA=\n"  # made up, like all keys here
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+
+    def found(text):
+        return [text[a:b] for a, kind, b in secrets_in(text) if KINDS[kind] == "private_key"]
+
+    for label, head in (("RSA PRIVATE KEY", headers), ("PRIVATE KEY", ""), ("PGP PRIVATE KEY BLOCK", "Version: 1 (a-b)\n\n")):
+        begin, end = f"-----BEGIN {label}-----", f"-----END {label}-----"
+        whole = f"{begin}\n{head}{body}{end}"
+        assert found(f"a {whole} b {whole}, c") == [whole, whole]
+        assert found(f"a {whole} b".replace("\n", "\\n")) == [whole.replace("\n", "\\n")]
+        cut = f"{begin}\n{head}{body}"  # no END line of its own
+        assert found(f"{cut}-- b {whole}") == [cut, whole]
+        assert found(f"{cut}. b".replace("\n", "\\n")) == [cut.replace("\n", "\\n")]
+        assert found(f"{cut}. -----BEGIN CERTIFICATE-----\n{body}-----END CERTIFICATE-----") == [cut]
+
+
 def test_redaction_covers_overlapping_spans(spark):
     rows = spark.sql("select 'ab secret=12 cd' as text, array(named_struct('start', 3, 'kind', 0, 'end', 12), "
                      "named_struct('start', 10, 'kind', 2, 'end', 12)) as findings")
