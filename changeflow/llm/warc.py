@@ -1,21 +1,27 @@
-"""Derived WARC records: for each web response one metadata and one plain-text conversion record.
+"""Derived WARC records: for each web response a metadata record and, if it is text, a plain-text conversion record.
 
 Both name the response they refer to, keep its target and date, and carry digests of their own
 block.  The metadata record (``application/warc-fields``) keeps the response's HTTP status and
 headers, its payload digest, and what extraction found: title, character set and link targets.
+
+Chunks and gzip, deflate and zstd codings are undone first.  Bodies in other codings (Brotli) can't be
+read; like images and other binary types they get the metadata record alone, without extracted fields.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha1
 from html import unescape
 from urllib.parse import urljoin
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +34,11 @@ _LINES = re.compile(r" ?\n[ \n]*")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
 _LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_CHUNK = re.compile(rb"(?:\r\n)?([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.IGNORECASE)
+_CHUNK_CUT = re.compile(rb"[\r\n0-9a-f]*", re.IGNORECASE)
+_MARKUP = re.compile(r"text/html|text/xml|application/xml|application/[\w.-]+\+xml")
+_TEXT = re.compile(r"text/.+|application/(?:[\w.-]+\+)?json|application/(?:x-)?(?:javascript|ecmascript)")
+_UNREADABLE = {"br", "compress", "x-compress", "dcb", "dcz"}
 
 RECORD = ("record_type string, record_id string, refers_to string, target_uri string, date string, "
           "content_type string, block_digest string, block string")
@@ -43,35 +54,92 @@ def plain_text(html: str) -> str:
     return _LINES.sub("\n", _SPACES.sub(" ", unescape(text))).strip()
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The data of all chunks, also of a body that was cut off; a body that is not in chunks stays as it is."""
+    parts, at = [], 0
+    while chunk := _CHUNK.match(body, at):
+        at = chunk.end() + int(chunk[1], 16)
+        if at == chunk.end():
+            return b"".join(parts)
+        parts.append(body[chunk.end(): at])
+    return b"".join(parts) if parts and _CHUNK_CUT.fullmatch(body, min(at, len(body))) else body
+
+
+def _unpacked(body: bytes, coding: str) -> bytes:
+    """``body`` without a coding, up to the first damage; a body that does not have the coding stays as it is."""
+    if coding in ("gzip", "x-gzip") and body.startswith(b"\x1f\x8b"):
+        start = partial(zlib.decompressobj, 31)
+    elif coding == "deflate":  # with or without the zlib header
+        start = partial(zlib.decompressobj, 15 if body[:1] == b"\x78" and int.from_bytes(body[:2]) % 31 == 0 else -15)
+    elif coding == "zstd" and body.startswith(b"\x28\xb5\x2f\xfd"):
+        start = zstandard.ZstdDecompressor().decompressobj
+    else:
+        return body
+    parts, at, member = [], 0, start()
+    try:
+        while at < len(body):
+            parts.append(member.decompress(body[at: at + 4096]))
+            at += 4096
+            if member.eof:  # another member may follow
+                at = min(at, len(body)) - len(member.unused_data)
+                member = start()
+    except (zlib.error, zstandard.ZstdError):
+        pass
+    return b"".join(parts) or body
+
+
+def _content(headers: list[str], body: bytes) -> tuple[bytes | None, bool]:
+    """The text of a body as bytes, None if it is no text or can't be read, and whether it is markup."""
+    values: dict[str, list[str]] = {}
+    for header in headers:
+        name, _, value = header.partition(":")
+        values.setdefault(name.strip().lower(), []).append(value.strip().lower())
+    transfer, content = ([c.strip() for c in ",".join(values.get(name, [])).split(",")]
+                         for name in ("transfer-encoding", "content-encoding"))
+    for coding in reversed(content + transfer):
+        if coding in _UNREADABLE:
+            return None, False
+        body = _unchunked(body) if coding == "chunked" else _unpacked(body, coding)
+    kind = values.get("content-type", [""])[-1].partition(";")[0].strip()
+    if not kind:
+        binary = body.startswith(b"%PDF-") or b"\0" in body[:1024]
+        return None if binary else body, True
+    markup = bool(_MARKUP.fullmatch(kind))
+    return body if markup or _TEXT.fullmatch(kind) else None, markup
+
+
 def derived(record_id: str, uri: str | None, date: str | None, block: bytes | None) -> list[tuple]:
-    """The metadata and the conversion record of one response, whose block is a whole HTTP message."""
+    """The metadata record and, of text, the conversion record of one response, whose block is a whole HTTP message."""
     head, _, body = (block or b"").partition(b"\r\n\r\n")
     status, *headers = head.decode("latin-1").split("\r\n")
-    declared = _CHARSET.search(head) or _CHARSET.search(body[:1024])
-    charset = declared[1].decode("latin-1").lower() if declared else "utf-8"
-    try:
-        html = body.decode(charset, "replace")
-    except LookupError:
-        charset, html = "utf-8", body.decode("utf-8", "replace")
-    title = _TITLE.search(html)
     fields = [("source-status", status), *(("source-header", h) for h in headers),
-              ("source-payload-digest", digest(body)), ("charset", charset),
-              ("title", " ".join(unescape(title[1]).split()) if title else "")]
-    for link in _LINK.findall(html):
+              ("source-payload-digest", digest(body))]
+    content, markup = _content(headers, body)
+    texts = []
+    if content is not None:
+        declared = _CHARSET.search(head) or _CHARSET.search(content[:1024])
+        charset = declared[1].decode("latin-1").lower() if declared else "utf-8"
         try:
-            target = urljoin(uri or "", unescape("".join(link)).strip())
-        except ValueError:  # not an address
-            continue
-        fields.append(("outlink", " ".join(target.split())))
+            text = content.decode(charset, "replace")
+        except LookupError:
+            charset, text = "utf-8", content.decode("utf-8", "replace")
+        title = _TITLE.search(text) if markup else None
+        fields += [("charset", charset), ("title", " ".join(unescape(title[1]).split()) if title else "")]
+        for link in _LINK.findall(text) if markup else []:
+            try:
+                target = urljoin(uri or "", unescape("".join(link)).strip())
+            except ValueError:  # not an address
+                continue
+            fields.append(("outlink", " ".join(target.split())))
+        texts = [("conversion", "text/plain", plain_text(text) if markup else text)]
     metadata = "".join(f"{k}: {v}\r\n" for k, v in fields)
-    return [(kind, f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{kind} {record_id}')}>", record_id, uri, date, content,
+    return [(kind, f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{kind} {record_id}')}>", record_id, uri, date, content_type,
              digest(text.encode("utf-8", "replace")), text)
-            for kind, content, text in (("metadata", "application/warc-fields", metadata),
-                                        ("conversion", "text/plain", plain_text(html)))]
+            for kind, content_type, text in (("metadata", "application/warc-fields", metadata), *texts)]
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
-    """Two records for each row of ``responses``, after its other columns.
+    """The records of each row of ``responses`` (two, or one if it is no text), after its other columns.
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` and ``block`` (binary, the HTTP message).
     NULL and empty blocks give records with empty text.  A row without ``record_id`` can't be
@@ -85,10 +153,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                records = [r for row in zip(*(c.to_pylist() for c in part.columns[-4:])) for r in derived(*row)]
-                twice = pa.array([i for i in range(part.num_rows) for _ in range(2)], pa.int32())
+                found = [derived(*row) for row in zip(*(c.to_pylist() for c in part.columns[-4:]))]
+                records = [r for own in found for r in own]
+                rows = pa.array([i for i, own in enumerate(found) for _ in own], pa.int32())
                 columns = zip(*records) if records else [[]] * len(kinds)
-                yield pa.RecordBatch.from_arrays([*(c.take(twice) for c in part.columns[:-4]),
+                yield pa.RecordBatch.from_arrays([*(c.take(rows) for c in part.columns[:-4]),
                                                   *(pa.array(c, pa.string()) for c in columns)], names=[*keep, *kinds])
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in responses.select(*keep).schema)

@@ -1,9 +1,13 @@
 """Chat trees and derived WARC records, read back from what was written. All texts are made up."""
 
+import gzip
 import os
+import zlib
+
+import zstandard
 
 from changeflow.llm.chat import format_conversations, read_conversations
-from changeflow.llm.warc import derive_records, digest, write_warc
+from changeflow.llm.warc import derive_records, derived, digest, write_warc
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -61,3 +65,35 @@ def test_records_round_trip(spark, scratch):
         seen.append(fields["WARC-Record-ID"])
         data = rest[size + 4:]
     assert seen == [r.record_id for r in [conversion, metadata, *empty]]
+
+
+def test_bodies_are_decoded_by_their_headers(spark):
+    html = ("<title>T</title><p>é one</p><a href='/b'>two</a>" + "<p>more" * 2000).encode()
+    raw = zlib.compressobj(wbits=-15)
+
+    def chunked(body):
+        return b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (body[:7], body[7:]) if part) + b"0\r\n\r\n"
+
+    def records(headers, body):
+        return {r[0]: r[-1] for r in derived("<urn:a>", "http://h/a", None, b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + body)}
+
+    want = records(b"Content-Type: text/html", html)
+    assert want["conversion"].startswith("é one\ntwo\nmore")
+    half = len(html) // 2
+    for headers, body in ((b"Content-Encoding: gzip", gzip.compress(html)), (b"content-encoding: deflate", zlib.compress(html)),
+                          (b"Content-Encoding: gzip", gzip.compress(html[:half]) + gzip.compress(html[half:])),
+                          (b"Content-Encoding: deflate", raw.compress(html) + raw.flush()),
+                          (b"Content-Encoding: zstd", zstandard.compress(html)),
+                          (b"Transfer-Encoding: chunked", chunked(html)), (b"Transfer-Encoding: chunked", chunked(html)[:-5]),
+                          (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(html))),
+                          (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", html)):  # decoded when it was stored
+        got = records(headers + b"\r\nContent-Type: text/html", body)
+        assert got["conversion"] == want["conversion"], headers
+        assert "title: T\r\noutlink: http://h/b\r\n" in got["metadata"]
+    assert records(b"Content-Type: text/plain", b"a <b> &amp; c")["conversion"] == "a <b> &amp; c"
+    for headers, body in ((b"Content-Type: image/png", b"\x89PNG"), (b"Content-Type: application/pdf", b"%PDF-1"),
+                          (b"Content-Encoding: br\r\nContent-Type: text/html", b"\x0b"), (b"X: 1", b"\x89PNG\r\n\0")):
+        assert list(records(headers, body)) == ["metadata"]
+    rows = [(1, "<urn:a>", "u", "d", b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\nx"), (2, "<urn:b>", "u", "d", b"")]
+    kept = derive_records(spark.createDataFrame(rows, "page long, record_id string, target_uri string, date string, block binary"))
+    assert sorted((r.page, r.record_type) for r in kept.collect()) == [(1, "metadata"), (2, "conversion"), (2, "metadata")]
