@@ -4,10 +4,10 @@
    to three words after it, padded at the end of its piece.  Only these longest windows are counted.
 2. Each occurrence of a shorter phrase begins exactly one window, so a ROLLUP over the window's columns
    adds up the counts of all words and phrases; no n-grams of other lengths are made.
-3. A phrase can only reach the minimum count if each pair of neighbours in it does.  Pairs are therefore
-   counted first, by hash, and a window is padded from its first rare pair on, which lets most windows fall
-   together with others before the shuffle.  The frequent pairs are marked in a bitmap of fixed size:
-   a fuller one lets more windows through and changes no count.
+3. A phrase can only reach the minimum count if each word and each pair of neighbours in it does.  Both are
+   therefore counted first, by hash, and a window is padded from its first rare word or pair on, which lets
+   most windows fall together before the shuffle.  What is frequent is marked in a bitmap of fixed size: a
+   fuller one lets more windows through and changes no count.
 """
 
 from __future__ import annotations
@@ -27,36 +27,47 @@ from changeflow.sources.tables import read_table
 LONGEST = 4  # words of a window
 LEAST_COUNT = 30
 INSIDE = 80  # a phrase is part of a longer one that has this percentage of its occurrences
-PAIR_BITS = 27  # the bitmap of frequent pairs has 2**27 bits, 16 MB
+BITMAP_BITS = 27  # the bitmap of frequent words and pairs has 2**27 bits, 16 MB
 _BITMAP = 1 << 15  # bits of each partial bitmap that Spark builds
 _CUTS = b".,;:!?\n\v\f\r"
 _PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _CUTS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_CUTS))
-_TOGETHER = 1 << 24  # bytes of text whose windows are counted together
+_TOGETHER = 1 << 22  # bytes of text whose windows are counted together
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
-def _encoded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The words of texts as numbers from 1, with 0 at the end of each piece; each word's group; the words."""
-    texts = [b"%s\n" % (t.as_py() or b"").translate(_PREPARED) for t in batch.column("text")]
-    parts = pc.split_pattern(pa.array([t.replace(b"\n", b" \n ") for t in texts], pa.large_binary()), b" ")
-    groups = np.repeat(batch.column("part").to_numpy(zero_copy_only=False), pc.list_value_length(parts).to_numpy())
-    found = parts.flatten().dictionary_encode()
-    words, codes = found.dictionary, found.indices.to_numpy()
-    is_word = ~np.isin(codes, [words.index(pa.scalar(b"", words.type)).as_py()])
-    end = words.index(pa.scalar(b"\n", words.type)).as_py()
-    codes = np.where(codes == end, 0, codes.astype(np.int64) + 1)
-    return codes[is_word], groups[is_word], words
+class _Tokens:
+    """The words of a slice of texts as numbers, 0 at each end of a piece, and hashes to count them by."""
 
+    def __init__(self, batch: pa.RecordBatch):
+        texts = pa.array([b"%s \n" % (t.as_py() or b"").translate(_PREPARED).replace(b"\n", b" \n ")
+                          for t in batch.column("text")], pa.large_binary())
+        split = pc.split_pattern(texts, b" ")
+        part = batch.column("part").dictionary_encode()
+        group = np.repeat(part.indices.to_numpy(), pc.list_value_length(split).to_numpy())
+        found = split.flatten().dictionary_encode()
+        codes, words = found.indices.to_numpy(), found.dictionary
+        blank, end = (words.index(pa.scalar(w, words.type)).as_py() for w in (b"", b"\n"))
+        real = codes != blank
+        self.words, self.parts = words, part.dictionary
+        self.part, self.codes = group[real], codes[real] + 1
+        self.codes[self.codes == end + 1] = 0
+        of_words = np.append(np.uint64(0), pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False))
+        of_parts = pd.util.hash_array(self.parts.to_numpy(zero_copy_only=False), categorize=False)
+        self._after = np.append(of_words[self.codes[1:]], np.uint64(0))
+        self.word = _mixed((of_words[self.codes] ^ of_parts[self.part]) * _FACTOR)
 
-def _pairs(codes: np.ndarray, groups: np.ndarray, words: pa.Array) -> np.ndarray:
-    """A hash for each word and the next one."""
-    hashes = np.append(np.uint64(0), pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False))
-    by_group = pd.util.hash_array(groups, categorize=True)
-    x = (hashes[codes] ^ by_group) * _FACTOR
-    x = (x ^ (x >> np.uint64(32))) + np.append(hashes[codes[1:]], np.uint64(0))
-    return (x ^ (x >> np.uint64(29))) * _FACTOR >> np.uint64(1)
+    def pairs(self) -> np.ndarray:
+        """A hash for each word with the next one."""
+        return _mixed((self.word + self._after) * _FACTOR)
+
+    def has_next(self) -> np.ndarray:
+        return (self.codes > 0) & (np.append(self.codes[1:], 0) > 0)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    return x ^ (x >> np.uint64(32))
 
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,43 +81,53 @@ def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(start, end - start)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _together(batches):
-        codes, groups, words = _encoded(batch)
-        pairs = _pairs(codes, groups, words)
-        pairs, n = np.unique(pairs[:-1][(codes[:-1] > 0) & (codes[1:] > 0)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
+        tokens = _Tokens(batch)
+        found = np.concatenate([tokens.word[tokens.codes > 0], tokens.pairs()[tokens.has_next()]])
+        found, n = np.unique(found, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
 
 def _window_counts(frequent: np.ndarray) -> Callable:
     mask = np.uint64(len(frequent) * 8 - 1)
 
+    def often(hashes: np.ndarray) -> np.ndarray:
+        at = hashes & mask
+        return (frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _together(batches):
-            codes, groups, words = _encoded(batch)
-            at = _pairs(codes, groups, words) & mask
-            joined = (frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            joined &= (codes > 0) & (np.append(codes[1:], 0) > 0)
-            part, parts = pd.factorize(groups)
-            columns, same, on = [codes], part * (len(words) + 1) + codes, np.ones(len(codes), bool)
+            tokens = _Tokens(batch)
+            joined = tokens.has_next()
+            joined[joined] = often(tokens.pairs()[joined])
+            alone = np.flatnonzero((tokens.codes > 0) & ~joined)
+            yield window(tokens, alone, [np.where(often(tokens.word[alone]), tokens.codes[alone], 0)])
+            at = np.flatnonzero(joined)
+            columns, on = [tokens.codes[at]], np.ones(len(at), bool)
+            joined = np.append(joined, [False] * LONGEST)
             for i in range(1, LONGEST):
-                on = on & np.append(joined[i - 1:], np.zeros(i - 1, bool))
-                columns.append(np.where(on, np.append(codes[i:], np.zeros(i, int)), 0))
-                same = np.unique(same, return_inverse=True)[1] * (len(words) + 1) + columns[-1]
-            first = codes > 0
-            _, one, n = np.unique(same[first], return_index=True, return_counts=True)
-            taken = [pc.take(words, pa.array(c[first][one] - 1, mask=c[first][one] == 0)) for c in columns]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(parts[part[first][one]], pa.string()), *(c.cast(pa.binary()) for c in taken), pa.array(n)],
-                names=["part", *WORDS, "n"])
+                on &= joined[at + i - 1]
+                columns.append(np.where(on, tokens.codes[np.where(on, at + i, 0)], 0))
+            yield window(tokens, at, columns)
+
+    def window(tokens: _Tokens, at: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+        same = tokens.part[at].astype(np.int64)
+        for c in columns:
+            same = np.unique(same, return_inverse=True)[1] * (len(tokens.words) + 1) + c
+        _, one, n = np.unique(same, return_index=True, return_counts=True)
+        taken = [pc.take(tokens.words, pa.array(c[one] - 1, mask=c[one] == 0)).cast(pa.binary()) for c in columns]
+        padding = [pa.nulls(len(one), pa.binary())] * (LONGEST - len(columns))
+        return pa.RecordBatch.from_arrays([pc.take(tokens.parts, pa.array(tokens.part[at][one])), *taken, *padding, pa.array(n)],
+                                          names=["part", *WORDS, "n"])
 
     return count
 
 
-def _frequent_pairs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """The bitmap of pairs found at least ``least`` times: the only thing that comes to the driver."""
-    counts = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.col("pair").bitwiseAND(F.lit(2**bits - 1)) + 1  # Spark counts bits from 1
+def _frequent(texts: DataFrame, least: int, bits: int) -> np.ndarray:
+    """The bitmap of words and pairs found at least ``least`` times: the only thing that comes to the driver."""
+    counts = texts.mapInArrow(_hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    place = F.col("hash").bitwiseAND(F.lit(2**bits - 1)) + 1  # Spark counts bits from 1
     marked = (counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
     bitmap = np.zeros(max(2**bits, 2 * _BITMAP) // 8, np.uint8)
@@ -116,14 +137,14 @@ def _frequent_pairs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
     return bitmap
 
 
-def phrase_counts(texts: DataFrame, least: int = LEAST_COUNT, pair_bits: int = PAIR_BITS) -> DataFrame:
+def phrase_counts(texts: DataFrame, least: int = LEAST_COUNT, bitmap_bits: int = BITMAP_BITS) -> DataFrame:
     """``part, phrase, words, n``: the count of each word and phrase that occurs ``least`` times in its part.
 
     ``texts`` has ``part`` and ``text``.  ``words`` is the phrase's length; the row with length 0 and a NULL
     phrase holds the number of all words.  ASCII letters count as lower case.
     """
     texts = texts.select("part", F.col("text").cast("binary").alias("text"))
-    frequent = _frequent_pairs(texts, least, pair_bits)
+    frequent = _frequent(texts, least, bitmap_bits)
     windows = texts.mapInArrow(_window_counts(frequent), f"part string, {', '.join(f'{w} binary' for w in WORDS)}, n long")
     level = sum(((F.grouping(w) == 0).cast("int") for w in WORDS), F.lit(0))
     sums = windows.rollup("part", *WORDS).agg(F.sum("n").alias("n"), level.alias("words"), F.grouping("part").alias("_all"))
@@ -143,7 +164,7 @@ def _highest(rows: DataFrame, group: str, order: list, most: int, name: str) ->
 
 
 def collocations(docs: DataFrame, part: str = "lang", least: int = LEAST_COUNT, most: int = 2000,
-                 pair_bits: int = PAIR_BITS) -> DataFrame:
+                 bitmap_bits: int = BITMAP_BITS) -> DataFrame:
     """The ``most`` best collocations of each part of ``docs`` (``text`` and the ``part`` column).
 
     A phrase that occurs ``a`` times is cut in two where its parts, found ``l`` and ``r`` times, hold together
@@ -152,7 +173,7 @@ def collocations(docs: DataFrame, part: str = "lang", least: int = LEAST_COUNT,
     (words of the part) and ``score``.  A NULL part is ``und``; NULL and empty texts have no words.
     """
     texts = docs.select(F.coalesce(part, F.lit("und")).alias("part"), "text")
-    counts = written(phrase_counts(texts, least, pair_bits), "phrase-counts")
+    counts = written(phrase_counts(texts, least, bitmap_bits), "phrase-counts")
     phrases = counts.where("words > 1").select("part", "phrase", "words", F.col("n").alias("a"))
 
     def piece(start: str, length: str):

@@ -51,8 +51,8 @@ def _texts(rng, n):
 def test_collocations(spark, scratch):
     docs = _texts(random.Random(3), 150) + [(None, "en"), ("", "en"), ("lonely", "xx"), ("long text " * 200_000, "fr")]
     table = spark.createDataFrame([(*d, 1, "x") for d in docs], "text string, lang string, n long, part string").repartition(5)
-    for bits in (16, 27):  # a crowded bitmap of pairs changes no result
-        got = collocations(table, least=5, most=40, pair_bits=bits)
+    for bits in (16, 27):  # a crowded bitmap changes no result
+        got = collocations(table, least=5, most=40, bitmap_bits=bits)
         assert sorted(map(tuple, got.collect())) == _best(docs, 5, 40)
     table.write.parquet(f"{scratch}/documents.parquet")
     assert sorted(map(tuple, document_collocations(spark, scratch).collect())) == _best(docs, 30, 2000)
