@@ -37,3 +37,19 @@ def values_differ(a: Column, b: Column) -> Column:
             .when(text_a == text_b, F.lit(False))
             .when(_is_number(a) & _is_number(b), ~F.coalesce(same_number, F.lit(False)))
             .otherwise(F.lit(True)))
+
+
+def value_text(v: Column) -> Column:
+    """A text that is the same for equal image values (see ``values_differ``) and for no others."""
+    text = F.to_json(v)
+    double = text.try_cast("double")
+    written_out = F.coalesce(double.try_cast("decimal(38,18)").cast("string"), double.cast("string"))
+    number = _plain_number(F.when(text.contains("E"), written_out).otherwise(text))
+    return F.when(_is_number(v), number).otherwise(text)
+
+
+def field_digests(image: str | Column, leave_out: tuple[str, ...] = ()) -> Column:
+    """A JSON object image as a map from the hash of each field's name to the hash of its value."""
+    entries = F.transform(F.map_entries(F.map_filter(image_fields(image), lambda k, v: ~k.isin(*leave_out))),
+                          lambda e: F.struct(F.xxhash64(e["key"]), F.xxhash64(value_text(e["value"]))))
+    return F.map_from_entries(entries)

@@ -149,3 +149,25 @@ def keyed_next(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     if rank_col:
         joined = joined.withColumn(rank_col, F.col("_local_rank") + F.col("_carried_n"))
     return joined.drop("_last_in_block", "_local_rank", "_carried_n", "_next_first", BLOCK, KEY_BLOCK)
+
+
+def keyed_last_before(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value_col: str, out_col: str,
+                      blocks: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+    """For every row, the last non-NULL ``value_col`` among earlier rows of the same key (NULL if there is none).
+
+    This is an as-of lookup when rows of two tables are put together and only one of them has
+    the value, and a look at the previous row when all rows have it.  Each (key, block) finds
+    its own, and a summary carries the last value of earlier blocks over, so a hot key is
+    spread over many tasks.
+    """
+    b = with_order_blocks(df, order_cols[0], blocks, bounds_from).withColumn(KEY_BLOCK, F.struct(*keys, BLOCK))
+    within = Window.partitionBy(KEY_BLOCK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_local_last", F.last(value_col, ignorenulls=True).over(within))
+    order = F.when(F.col(value_col).isNotNull(), F.struct(*order_cols))
+    per_block = local.groupBy(KEY_BLOCK).agg(F.max_by(value_col, order).alias("_block_last"))
+    earlier = (Window.partitionBy(*[F.col(KEY_BLOCK).getField(k) for k in keys])
+               .orderBy(F.col(KEY_BLOCK).getField(BLOCK)).rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_block.select(KEY_BLOCK, F.last("_block_last", ignorenulls=True).over(earlier).alias("_carried_last"))
+    joined = local.join(carried, KEY_BLOCK, "inner")
+    return (joined.withColumn(out_col, F.coalesce("_local_last", "_carried_last"))
+            .drop("_local_last", "_carried_last", BLOCK, KEY_BLOCK))

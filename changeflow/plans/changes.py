@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
+from changeflow.functions.cdc import file_number
 from changeflow.functions.time import ms_to_timestamp_ntz
 from changeflow.operators import envelopes as env
 from changeflow.sources.tables import read_table
@@ -65,3 +66,27 @@ def typed_image(rows: DataFrame, image: str, target: StructType, exclude: tuple[
 def registry_typed(rows: DataFrame, image: str, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns declared by the capture registry, read from a JSON image (times stay ms)."""
     return _parsed(rows, image, schema, keep)
+
+
+def first_copies(changes: DataFrame, by: tuple[str, ...] = ("tbl", "id")) -> DataFrame:
+    """One row per change: copies share log file, position, row and ``by``; the smallest ``seq`` stays."""
+    keys = [*by, "_file_seq", "_pos", "_row"]
+    others = [c for c in changes.columns if c not in keys]
+    one = changes.groupBy(*keys).agg(F.min_by(F.struct(*others), "seq").alias("_first"))
+    return one.select(*keys, "_first.*").select(*changes.columns)
+
+
+def log_place(file_seq: str | Column, pos: str | Column) -> Column:
+    """Log file and position as one number that never falls along the log, to cut the log into ranges.
+
+    The position is a fraction of the file's number, so one busy file spreads over several ranges.
+    """
+    file_seq, pos = (F.col(c) if isinstance(c, str) else c for c in (file_seq, pos))
+    fraction = F.coalesce(pos, F.lit(0)) / F.lit(float(1 << 40))
+    return file_seq + F.least(F.greatest(fraction, F.lit(0.0)), F.lit(1.0))
+
+
+def log_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``_place`` of every change in the log, for bounds of its ranges."""
+    places = envelopes(spark, data_dir).select(log_place(file_number("source.file"), "source.pos").alias("_place"))
+    return places.where(F.col("_place").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import lower_mac, strict_date
@@ -113,3 +113,23 @@ def model_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_device = rows.groupBy(lower_mac("mac").alias("mac")).agg(
         F.array_sort(F.collect_set("model_name")).alias("models"), F.count(F.lit(1)).alias("reports"))
     return per_device.where(F.size("models") >= 2)
+
+
+def retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the devices first seen on ``first_day``: how many, and what share of them, reported on each ``day``.
+
+    Each device's report days are kept as bitmaps of 64 days, so no line is joined with another
+    and a device that reports all the time costs as much as one that reports daily.
+    """
+    days = parsed_devices(spark, data_dir).select(lower_mac("mac").alias("device"), F.unix_date(strict_date("send_date")).alias("day")) \
+        .where("day is not null")
+    spans = days.groupBy("device", F.floor(F.col("day") / 64).alias("span")).agg(
+        F.bit_or(F.expr("shiftleft(1L, pmod(day, 64))")).alias("bits"), F.min("day").alias("first"))
+    seen = spans.groupBy("device").agg(F.min("first").alias("first"), F.collect_list(F.struct("span", "bits")).alias("spans"))
+    reported = (seen.select("first", F.inline("spans"))
+                .select("first", F.explode(F.expr("transform(filter(sequence(0, 63), i -> getbit(bits, i) = 1), i -> span * 64 + i)"))
+                        .alias("day")))
+    counts = reported.groupBy("first", "day").agg(F.count(F.lit(1)).alias("devices"))
+    cohort = F.max(F.when(F.col("first") == F.col("day"), F.col("devices"))).over(Window.partitionBy("first"))
+    return counts.select(F.date_from_unix_date("first").alias("first_day"), F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+                         "devices", (F.col("devices") / cohort).alias("share"))

@@ -182,9 +182,9 @@ def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "db", "tbl", "id", "deletions", "last_delete_ms", F.coalesce(recreated, F.lit(False)).alias("recreated"))
 
 
-def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _updates(log: DataFrame) -> DataFrame:
     """Updates with both images parsed; repeated deliveries are still in."""
-    rows = (_sourced(spark, data_dir)
+    rows = (log
             .where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull())
             .select("seq", *_db_tbl(), F.col("source.ts_ms").alias("commit_ms"), image_id("after").alias("id"),
                     "before", "after"))
@@ -199,7 +199,7 @@ def row_image_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = F.map_filter(_per_field(lambda field, old, new: F.when(
         values_differ(old, new), F.struct(F.to_json(old).alias("old_value"), F.to_json(new).alias("new_value")))),
         lambda field, change: change.isNotNull())
-    once = distinct_deliveries(_updates(spark, data_dir).select("seq", "db", "tbl", "id", changes.alias("_changes")))
+    once = distinct_deliveries(_updates(envelopes(spark, data_dir)).select("seq", "db", "tbl", "id", changes.alias("_changes")))
     return once.select("seq", "db", "tbl", "id", F.explode("_changes").alias("field", "_change")).select(
         "seq", "db", "tbl", "id", "field", "_change.*")
 
@@ -208,7 +208,7 @@ def noop_updates(spark: SparkSession, data_dir: str, ignore: str = "update_time"
     """Updates per table and day, and how many change nothing but ``ignore``."""
     differs = _per_field(lambda field, old, new: (field != ignore) & values_differ(old, new))
     noop = F.col("_b").isNotNull() & F.col("_a").isNotNull() & ~F.exists(F.map_values(differs), lambda d: d)
-    once = distinct_deliveries(_updates(spark, data_dir).select(
+    once = distinct_deliveries(_updates(_sourced(spark, data_dir)).select(
         "seq", "db", "tbl", ms_to_utc_date("commit_ms").alias("day"), noop.alias("_noop")))
     return once.groupBy("db", "tbl", "day").agg(
         F.count(F.lit(1)).alias("updates"), F.count(F.when(F.col("_noop"), 1)).alias("noop_updates"))

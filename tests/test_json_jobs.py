@@ -33,8 +33,7 @@ def _same(x, y):
 
 
 def _updates(df):
-    keep = (df.op == "u") & df.before.notna() & df.after.notna() & df.source.notna()
-    return df[keep]
+    return df[(df.op == "u") & df.before.notna() & df.after.notna()]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -45,7 +44,8 @@ def test_row_image_diff(spark, data_root, folder):
         b, a = _parse(r.before), _parse(r.after)
         for k in set(b) | set(a):
             if k not in b or k not in a or not _same(b[k], a[k]):
-                want[r.seq, k] = (r.source["db"], r.source["table"], a.get("id"), b.get(k, ABSENT), a.get(k, ABSENT))
+                source = r.source or {"db": None, "table": None}
+                want[r.seq, k] = (source["db"], source["table"], a.get("id"), b.get(k, ABSENT), a.get(k, ABSENT))
     got = monitoring.row_image_diff(spark, data_dir).collect()
     assert Counter((r.seq, r.field) for r in got) == Counter(want.keys())
     for r in got:
@@ -60,7 +60,7 @@ def test_row_image_diff(spark, data_root, folder):
 def test_noop_updates(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     want = defaultdict(lambda: [0, 0])
-    for r in _updates(_load(data_dir)).itertuples():
+    for r in _updates(_load(data_dir)).dropna(subset="source").itertuples():
         day = datetime.fromtimestamp(r.source["ts_ms"] / 1000, tz=timezone.utc).date()
         key = (r.source["db"], r.source["table"], day)
         b, a = _parse(r.before), _parse(r.after)
