@@ -7,12 +7,13 @@
 3. Classes that share a band key are candidates.  Within a key, every member is first compared
    with its centre (a star: links grow with members, not with pairs); only members that
    stay outside the key's largest component are then compared with the members of the others.
-   Pairs inside one component can add nothing, so no connection is lost.  In a large key these
-   comparisons happen inside the tasks, block by block, and only links leave them.
+   Pairs inside one component can add nothing, so no connection is lost.  These members visit the
+   others block by block, so no task holds a large key and only links leave the tasks.
 4. A candidate pair passes if its signature's collision-corrected similarity is within the
    estimate's error of the threshold, and becomes a link if the full sets confirm it.
 
-With 24 bands of 4 rows a pair at similarity 0.8 shares no key with probability 3e-6.
+With 24 bands of 4 rows a pair at similarity 0.8 shares no key with probability 3e-6.  All joins merge
+sorted sides: many small broadcasts in a row would fill the driver's memory with threads and tables.
 """
 
 from __future__ import annotations
@@ -35,9 +36,7 @@ BANDS, ROWS = 24, 4
 BITS = 2  # low bits kept of each minimum
 LANES = 64 // BITS  # minima in one packed word of the signature
 SIGNATURE = tuple(f"bits{i}" for i in range(BANDS * ROWS // LANES))
-#: Members of a key up to which leftover pairs are listed; those of larger keys are compared in place.
-PAIRED = 64
-BLOCK = 400_000  # shingles of a large key's members that meet in a task
+BLOCK = 400_000  # shingles of a key's members that other members visit at once
 #: The estimate's standard error is at most 0.06 here; five of them are allowed.
 SLACK = 0.3
 
@@ -167,24 +166,50 @@ def _confirmed(percent: int):
     return confirm
 
 
+_MEETING = "key long, p int, q int, guest boolean, node long, component long, in_main boolean"
+
+
+def _pairs_to_check(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each guest of a block with the members at home there that it isn't connected with."""
+    guest, node, component, main = (rows[c].to_numpy() for c in ("guest", "node", "component", "in_main"))
+    for i in np.flatnonzero(guest):  # two guests of each other meet once
+        yield i, ~guest & (component != component[i]) & (main | (node > node[i]))
+
+
+def _promising(percent: int):
+    """The rows of a block that have a partner there by size and signature."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        n, bits = rows["n"].to_numpy(), np.stack([rows[c].to_numpy().view(np.uint64) for c in SIGNATURE])
+        each, chance, chosen = np.uint64(int("01" * LANES, 2)), 1 / 2**BITS, np.zeros(len(n), bool)
+        for i, open_to in _pairs_to_check(rows):
+            differ = bits ^ bits[:, i: i + 1]
+            differ = np.bitwise_count((differ | differ >> np.uint64(1)) & each).sum(axis=0, dtype=np.int64)
+            similarity = (1 - differ / (BANDS * ROWS) - chance) / (1 - chance)
+            found = open_to & (np.minimum(n, n[i]) * 100 >= np.maximum(n, n[i]) * percent) & (similarity >= percent / 100 - SLACK)
+            chosen |= found
+            chosen[i] |= found.any()
+        return rows.select(_MEETING.replace(",", "").split()[::2]).filter(pa.array(chosen))
+
+    return choose
+
+
 def _compared(percent: int):
-    """One link to every other component that a member outside the largest one has links to."""
+    """One link of each guest to every other component that it has links to."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        node, component, main, block = (rows[c].to_numpy() for c in ("node", "component", "in_main", "block"))
+        node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
         sizes = np.array([len(s) for s in sets])
         starts = np.cumsum(sizes) - sizes
         ids = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
         marked, a, b = np.zeros(ids.max() + 1, np.int32), [], []
-        across = block.min() != block.max()
-        for i in np.flatnonzero(~main):
+        for i, open_to in _pairs_to_check(rows):
             own = ids[starts[i]: starts[i] + sizes[i]]
             marked[own] = 1
             shared = np.add.reduceat(marked[ids], starts)
             marked[own] = 0
-            linked = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (component != component[i])
-            linked = np.flatnonzero(linked & (block != block[i]) if across else linked)
+            linked = np.flatnonzero(open_to & (100 * shared >= percent * (sizes + sizes[i] - shared)))
             linked = linked[np.unique(component[linked], return_index=True)[1]]
             a += [node[i]] * len(linked)
             b += node[linked].tolist()
@@ -231,58 +256,48 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     placed_keys = classes.select("x.node", F.explode("x.keys").alias("key"))
     shared = placed_keys.groupBy("key").count().where("count > 1").select("key")
     signed = classes.select("x.node", F.struct("x.node", "x.n", *(f"x.{c}" for c in SIGNATURE)).alias("x"))
-    members = placed_keys.join(shared, "key", "left_semi").join(signed, "node").select("key", "x")
+    members = placed_keys.join(shared.hint("merge"), "key", "left_semi").join(signed.hint("merge"), "node").select("key", "x")
     members = written(members, "members")
     # The centre of a key is the member with the largest keys: an original rather than a changed copy.
     sizes = members.groupBy("key").count()
-    weights = members.join(sizes, "key").groupBy("x.node").agg(F.sum("count").alias("weight"))
+    weights = members.join(sizes.hint("merge"), "key").groupBy("x.node").agg(F.sum("count").alias("weight"))
     centre = F.max(F.struct("weight", -F.col("node"), "x"))
-    centres = (members.select("key", "x", "x.node").join(weights, "node").groupBy("key").agg(centre.alias("c"))
+    centres = (members.select("key", "x", "x.node").join(weights.hint("merge"), "node").groupBy("key").agg(centre.alias("c"))
                .select("key", F.col("c.x").alias("y")))
-    members = members.join(centres, "key")
+    members = members.join(centres.hint("merge"), "key")
 
     wanted = members.select(F.col("x.node").alias("doc_id")).distinct()
-    sets = written(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words),
+    sets = written(texts.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(shingle_words),
                                                                         "node long, shingles binary"), "sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-        return (pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-                .mapInArrow(_confirmed(min_percent), "a long, b long"))
-
-    stars = members.where("x.node <> y.node").where(_plausible("x", "y", min_percent))
-    stars = written(confirmed(stars.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()), "links")
+    stars = (members.where("x.node <> y.node").where(_plausible("x", "y", min_percent))
+             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    for end in ("a", "b"):
+        stars = stars.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")).hint("merge"), end)
+    stars = written(stars.select("a", "b", "of_a", "of_b").mapInArrow(_confirmed(min_percent), "a long, b long"), "links")
     placed = connected_components(stars)
 
-    # What the stars left apart: members outside their key's largest component, against the others.
-    at = (members.select("key", "x", F.col("x.node").alias("node")).join(placed, "node", "left")
-          .select("key", "x", "node", F.coalesce("component", "node").alias("component")))
-    sizes = at.groupBy("key", "component").agg(F.count("*").alias("size"), F.sum("x.n").alias("shingles"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"),
-                                    F.sum("size").alias("members"), F.sum("shingles").alias("shingles"))
-    at = written(at.join(main.where("parts > 1"), "key")
-                 .withColumn("in_main", F.col("component") == F.col("main.component"))
-                 .withColumn("blocks", F.ceil(F.col("shingles") / BLOCK).cast("int")).drop("main", "parts", "shingles"),
-                 "apart")
-    few = at.where(F.col("members") <= PAIRED)
-    rest = few.where("not in_main").select("key", F.col("x").alias("y"), F.col("component").alias("other"))
-    pairs = (few.join(rest, "key").where((F.col("component") != F.col("other"))
-                                         & (F.col("in_main") | (F.col("x.node") < F.col("y.node")))
-                                         & _plausible("x", "y", min_percent))
-             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    dealt = (at.where(F.col("members") > PAIRED).select("key", "node", "component", "in_main", "blocks")
-             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"p": F.least("block", "other"), "q": F.greatest("block", "other")}))
-    many = (dealt.join(sets, "node").groupBy("key", "p", "q")
+    # What the stars left apart: members outside their key's largest component visit the others.
+    at = (members.select("key", "x.*").join(placed.hint("merge"), "node", "left")
+          .withColumn("component", F.coalesce("component", "node")))
+    sizes = at.groupBy("key", "component").agg(F.count("*").alias("size"), F.sum("n").alias("shingles"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "shingles")).alias("main"), F.sum("shingles").alias("all")) \
+        .where("all > main.shingles")
+    at = (at.join(main.hint("merge"), "key").withColumn("in_main", F.col("component") == F.col("main.component"))
+          .withColumns({"homes": F.ceil(F.col("all") / BLOCK), "visits": F.ceil((F.col("all") - F.col("main.shingles")) / BLOCK)}))
+    meetings = F.expr("""concat(
+        transform(sequence(0, visits - 1), p -> struct(int(p) as p, int(pmod(xxhash64(node), homes)) as q, false as guest)),
+        if(in_main, array(), transform(sequence(0, homes - 1), q -> struct(int(pmod(hash(node), visits)) as p, int(q) as q, true as guest))))""")
+    dealt = at.select("key", "node", "component", "in_main", "n", *SIGNATURE, F.inline(meetings))
+    promising = dealt.groupBy("key", "p", "q").applyInArrow(_promising(min_percent), _MEETING)
+    rest = (promising.join(sets.hint("merge"), "node").groupBy("key", "p", "q")
             .applyInArrow(_compared(min_percent), "a long, b long"))
-    links = stars.unionByName(confirmed(pairs)).unionByName(many)
-    same_set = (found.join(classes.select("digest", "x.node"), "digest")
+    links = stars.unionByName(written(rest, "links"))
+    same_set = (found.join(classes.select("digest", "x.node").hint("merge"), "digest")
                 .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     final = connected_components(links.unionByName(same_set))
     component = F.coalesce("component", "doc_id")
-    return (sketches.select("doc_id", "n_shingles").join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return (sketches.select("doc_id", "n_shingles").join(final.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 

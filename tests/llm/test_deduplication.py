@@ -36,7 +36,7 @@ def test_no_links(spark):
 
 
 def test_texts_against_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr("changeflow.llm.minhash.PAIRED", 8)  # so that the larger groups are compared in place
+    monkeypatch.setattr("changeflow.llm.minhash.BLOCK", 500)  # so that the larger groups are cut into blocks
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]
     rows = [(0, None), (1, ""), (2, " \n\t"), (3, "One"), (4, "one"), (5, "one two"), (None, "one two"), (6, "ONE  two")]
