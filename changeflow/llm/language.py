@@ -249,9 +249,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(docs: DataFrame, sample: int = SAMPLE, calibration: int = CALIBRATION) -> LanguageModels | None:
     """Fit on rows of ``docs`` (``text``, ``lang``); rows without either are left out.  No rows, no models.
 
-    About ``sample`` and ``calibration`` rows of each language are used, chosen by the row's hash.
+    About ``sample`` and ``calibration`` rows of each language are used, chosen by the hash of both.
     """
-    docs = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64(*docs.columns).alias("at"))
+    docs = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("lang", "text").alias("at"))
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}  # one row per language
     if not sizes:
         return None
@@ -276,9 +276,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, keep_text
 
     ``text`` itself is returned only if asked for: sending it back costs more than reading it.
     A text that is NULL or has no letter gets ``und``, score 0 and is rejected; so is every text
-    if there are no models.  Ties go to the language first in the alphabet.
+    if there are no models.  Ties go to the language first in the alphabet.  Columns named like the
+    new ones are replaced.
     """
-    keep = [c for c in docs.columns if c != "text" or keep_text]
+    keep = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected") and (c != "text" or keep_text)]
     at = keep.index("text") if keep_text else len(keep)
     models = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the sample they were fitted on
 

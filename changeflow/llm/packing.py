@@ -213,9 +213,10 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (any columns, among them ``length``, 1 to ``capacity``).
 
     The pieces of a sequence follow each other without gaps from offset 0.  No pieces, no rows.
+    Columns of these names that are there already are replaced.
     """
+    pieces = written(pieces.drop("sequence_id", "offset"), "pieces")
     columns = pieces.columns
-    pieces = written(pieces, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row per length
     starts, first, place, used, sequence = [], [], [], Counter(), 0
     for pattern, n in packing_plan(counts, capacity):

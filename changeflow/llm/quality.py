@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from changeflow.llm.language import held_out
 from changeflow.sources.tables import read_table
 
-SAMPLE = 2000  # documents of each label that a dictionary is built from, about; as many calibrate the score
-PARTS, PART = 16, 1000  # passages taken from a sampled document at most, evenly spread, and their characters
+SAMPLE = 500  # documents of each label that a dictionary is built from, about
+CALIBRATION = 3500  # documents of each label that calibrate the score, about
+PART = 1000  # characters of the passages that whole documents are cut into for a dictionary
 DICTIONARY = 32 * 1024
 PIECE = 500  # bytes compressed at once
 
@@ -70,10 +71,10 @@ def _fitted(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, fl
     return float(w[0] / scale), float(w[1])
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, calibration: int = CALIBRATION) -> QualityModel | None:
     """Fit on the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) calls 1 or 0.
 
-    About ``sample`` documents of each label make its dictionary, and as many more the calibration.
+    About ``sample`` documents of each label make its dictionary, and ``calibration`` more fit the curve.
     NULL ids, labels and texts are left out.  Without texts of both labels there is no model.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
@@ -83,11 +84,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     rows = F.when(F.col("quality") == 1, sizes[1]).otherwise(sizes[0])
     at = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) * F.greatest(rows, F.lit(2 * sample))
     # Few labels are halved instead.
-    picked = labels.select("doc_id", "quality", at.alias("at")).where(F.col("at") < 2 * sample)
-    texts = docs.join(F.broadcast(picked), "doc_id").where("text <> ''")  # about 4 * sample ids
-    step = F.greatest(F.lit(PART), F.ceil(F.length("text") / PARTS).cast("int"))
+    picked = labels.select("doc_id", "quality", at.alias("at")).where(F.col("at") < sample + calibration)
+    texts = docs.join(F.broadcast(picked), "doc_id").where("text <> ''")  # about 2 * (sample + calibration) ids
     parts = texts.where(F.col("at") < sample).select("quality", F.transform(
-        F.sequence(F.lit(1), F.length("text"), step), lambda i: F.substring("text", i, F.lit(PART))).alias("parts"))
+        F.sequence(F.lit(1), F.length("text"), F.lit(PART)), lambda i: F.substring("text", i, F.lit(PART))).alias("parts"))
     passages = {0: [], 1: []}
     for row in parts.collect():
         passages[row["quality"]] += [p.encode() for p in row["parts"]]
@@ -119,8 +119,9 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """The columns of ``docs`` (among them ``text``) but ``text``, and ``score`` from 0 (bad) to 1 (good).
 
     NULL counts as empty; an empty text gets what a difference of 0 means.  Without a model all get 0.5.
+    A ``score`` that is there already is replaced.
     """
-    keep = [c for c in docs.columns if c != "text"]
+    keep = [c for c in docs.columns if c not in ("text", "score")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

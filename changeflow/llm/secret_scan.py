@@ -75,14 +75,16 @@ def scan_unseen(texts: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
 def find_secrets(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The columns of ``docs`` and ``findings`` (array of ``start, kind, end``), one row per row of ``docs``.
 
-    NULL and empty texts have no findings.  ``kind`` counts the rules in their order.
+    NULL and empty texts have no findings.  ``kind`` counts the rules in their order.  A column
+    ``findings`` that is there already is replaced.
     """
     new = written(scan_unseen(docs, ledger), "secrets")
     known = new if ledger is None else new.unionByName(
         ledger.where(F.col("rules") == RULE_VERSION).dropDuplicates(["blob"]))
     known = known.where("size(findings) > 0").select("blob", "findings")
-    return (docs.withColumn("blob", F.unhex(F.sha2("text", 256))).join(known, "blob", "left").drop("blob")
-            .withColumn("findings", F.coalesce("findings", F.array().cast(known.schema["findings"].dataType))))
+    rows = docs.drop("findings").select(F.struct("*").alias("row"), F.unhex(F.sha2("text", 256)).alias("blob"))
+    return rows.join(known, "blob", "left").select(
+        "row.*", F.coalesce("findings", F.array().cast(known.schema["findings"].dataType)).alias("findings"))
 
 
 def redacted(text: Column, findings: Column, mark: str = "[secret]") -> Column:

@@ -25,14 +25,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|title)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+_HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|title)\b", re.IGNORECASE)
+_ENDS = {kind: re.compile(rf"</{kind}\s*>" if kind else "-->", re.IGNORECASE)
+         for kind in ("", "script", "style", "noscript", "template", "title")}
 _BREAK = re.compile(r"<(?:/?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|main|pre"
                     r"|blockquote|dt|dd|dl|form|body|head|html)\b[^>]*|!doctype[^>]*)>", re.IGNORECASE)
 _TAG = re.compile(r"</?[a-zA-Z][^>]*>")
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
-_LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
+_TITLE = re.compile(r"<title\b[^>]*>", re.IGNORECASE)
+_LINK = re.compile(r"<a\b[^>]*>", re.IGNORECASE)
+_TARGET = re.compile(r"\shref\s*=\s*", re.IGNORECASE)
+_VALUE = re.compile(r"""(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK = re.compile(rb"(?:\r\n)?([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.IGNORECASE)
 _CHUNK_CUT = re.compile(rb"[\r\n0-9a-f]*", re.IGNORECASE)
@@ -48,9 +52,29 @@ def digest(block: bytes) -> str:
     return "sha1:" + b32encode(sha1(block).digest()).decode()
 
 
+def _shown(html: str) -> str:
+    """``html`` with a space for each comment, script and the like; one that never ends stays."""
+    parts, at, endless = [], 0, set()
+    while start := _HIDDEN.search(html, at):
+        kind = (start[1] or "").lower()
+        end = None if kind in endless else _ENDS[kind].search(html, start.end())
+        if end is None:  # there is none behind later ones either, so it isn't looked for again
+            endless.add(kind)
+        parts += [html[at: start.start()], " "] if end else [html[at: start.end()]]
+        at = (end or start).end()
+    return "".join([*parts, html[at:]])
+
+
+def _tagged(html: str) -> str:
+    """``html`` up to the end of its last tag: behind it every opened tag would be searched to the end."""
+    return html[: html.rfind(">") + 1]
+
+
 def plain_text(html: str) -> str:
     """Visible text, a line for each block of the page, with character references resolved."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", html)))
+    html = _shown(html)
+    tags = _tagged(html)
+    text = _TAG.sub("", _BREAK.sub("\n", tags)) + html[len(tags):]
     return _LINES.sub("\n", _SPACES.sub(" ", unescape(text))).strip()
 
 
@@ -108,6 +132,20 @@ def _content(headers: list[str], body: bytes) -> tuple[bytes | None, bool]:
     return body if markup or _TEXT.fullmatch(kind) else None, markup
 
 
+def _title(html: str) -> str:
+    start = _TITLE.search(_tagged(html))
+    end = start and _ENDS["title"].search(html, start.end())
+    return " ".join(unescape(html[start.end(): end.start()]).split()) if end else ""
+
+
+def _links(html: str) -> Iterator[str]:
+    for tag in _LINK.finditer(_tagged(html)):
+        start = _TARGET.search(html, tag.start(), tag.end())
+        value = start and _VALUE.match(html, start.end())
+        if value:
+            yield value[1] or value[2] or value[3] or ""
+
+
 def derived(record_id: str, uri: str | None, date: str | None, block: bytes | None) -> list[tuple]:
     """The metadata record and, of text, the conversion record of one response, whose block is a whole HTTP message."""
     head, _, body = (block or b"").partition(b"\r\n\r\n")
@@ -123,11 +161,10 @@ def derived(record_id: str, uri: str | None, date: str | None, block: bytes | No
             text = content.decode(charset, "replace")
         except LookupError:
             charset, text = "utf-8", content.decode("utf-8", "replace")
-        title = _TITLE.search(text) if markup else None
-        fields += [("charset", charset), ("title", " ".join(unescape(title[1]).split()) if title else "")]
-        for link in _LINK.findall(text) if markup else []:
+        fields += [("charset", charset), ("title", _title(text) if markup else "")]
+        for link in _links(text) if markup else []:
             try:
-                target = urljoin(uri or "", unescape("".join(link)).strip())
+                target = urljoin(uri or "", unescape(link).strip())
             except ValueError:  # not an address
                 continue
             fields.append(("outlink", " ".join(target.split())))
@@ -143,11 +180,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` and ``block`` (binary, the HTTP message).
     NULL and empty blocks give records with empty text.  A row without ``record_id`` can't be
-    referred to and gives none.
+    referred to and gives none.  Columns named like those of the records are replaced.
     """
     names = ["record_id", "target_uri", "date", "block"]
-    keep = [c for c in responses.columns if c not in names]
     kinds = [f.split()[0] for f in RECORD.split(", ")]
+    keep = [c for c in responses.columns if c not in {*names, *kinds}]
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

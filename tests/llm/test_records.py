@@ -2,11 +2,17 @@
 
 import gzip
 import os
+import time
 import zlib
 
 import zstandard
+from pyspark.sql import functions as F
 
 from changeflow.llm.chat import format_conversations, read_conversations
+from changeflow.llm.language import identify_languages
+from changeflow.llm.packing import assign_sequences
+from changeflow.llm.quality import score_quality
+from changeflow.llm.secret_scan import find_secrets
 from changeflow.llm.warc import derive_records, derived, digest, write_warc
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -97,3 +103,28 @@ def test_bodies_are_decoded_by_their_headers(spark):
     rows = [(1, "<urn:a>", "u", "d", b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\nx"), (2, "<urn:b>", "u", "d", b"")]
     kept = derive_records(spark.createDataFrame(rows, "page long, record_id string, target_uri string, date string, block binary"))
     assert sorted((r.page, r.record_type) for r in kept.collect()) == [(1, "metadata"), (2, "conversion"), (2, "metadata")]
+
+
+def test_pages_of_unclosed_tags_take_one_pass():
+    for piece in ("<!-- x ", "<script> y ", "<title>", "<a href='", "<a b ", "<p "):
+        page = "<p>text</p>" + piece * (5_000_000 // len(piece))
+        started = time.monotonic()
+        records = derived("<urn:a>", "http://h/a", None, b"HTTP/1.1 200 OK\r\n\r\n" + page.encode())
+        assert records[1][-1].startswith("text") and time.monotonic() - started < 20, piece
+    page = "<!-- a --><SCRIPT>b</script>c<title>d</title ><a\nid=1 href=e>f</a><a href=\"g>h\">i</a><!-- j"
+    metadata, conversion = derived("<urn:a>", "http://h/a", None, b"HTTP/1.1 200 OK\r\n\r\n" + page.encode())
+    assert "title: d\r\noutlink: http://h/e\r\noutlink: http://h/g%3Eh\r\n".replace("%3E", ">") in metadata[-1]
+    assert conversion[-1] == 'c fh">i<!-- j'
+
+
+def test_columns_named_like_new_ones_are_replaced(spark):
+    rows = spark.range(1).select(F.lit("<urn:a>").alias("record_id"), F.lit("u").alias("target_uri"), F.lit("d").alias("date"),
+                                 F.lit(b"").alias("block"), F.lit("own").alias("content_type"), F.lit(1).alias("page"))
+    assert [(r.page, r.content_type) for r in derive_records(rows).collect()] == [
+        (1, "application/warc-fields"), (1, "text/plain")]
+    docs = spark.range(1).selectExpr("id as doc_id", "'a text' as text", "7 as findings", "7 as blob", "7 as score", "7 as offset",
+                                     "6L as length")
+    found = find_secrets(docs).first()
+    assert found.findings == [] and found.blob == 7
+    assert identify_languages(docs, None).first().score == 0 and score_quality(docs, None).first().score == 0.5
+    assert assign_sequences(docs).first().offset == 0
