@@ -90,16 +90,19 @@ def _words(definition: str) -> _Words:
     return _Words(definition)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID,
+                     id_bytes: int = 4) -> DataFrame:
     """``doc_id, piece, start, length, token_ids`` of every row of ``docs`` (``doc_id``, ``text``).
 
     A document is its text's ids and then ``end_id``; NULL text counts as empty.  Only documents
     longer than ``capacity`` are cut, each piece but the last to exactly that length.  ``start``
     is the number of the document's ids before the piece; ``token_ids`` holds little-endian
-    unsigned 32-bit numbers.  The tokenizer must drop white space.
+    unsigned numbers of ``id_bytes`` bytes: 4, or 2 for a vocabulary of at most 65,536 entries.  The tokenizer must drop white space.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())  # one vocabulary file
+        if id_bytes == 2 and Tokenizer.from_str(definition.value).get_vocab_size() > 1 << 16:
+            raise ValueError("ids of this vocabulary don't fit in 2 bytes")
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +117,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
                         rows.append(i)
                         piece.append(k)
                         start.append(first // 4)
-                        ids.append(whole[first: first + width])
+                        own = whole[first: first + width]
+                        ids.append(own if id_bytes == 4 else np.frombuffer(own, "<u4").astype(f"<u{id_bytes}").tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows, pa.int32())), pa.array(piece, pa.int32()),
-                     pa.array(start, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                     pa.array(start, pa.int64()), pa.array([len(x) // id_bytes for x in ids], pa.int64()),
                      pa.array(ids, pa.binary())], names=["doc_id", "piece", "start", "length", "token_ids"])
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(

@@ -47,8 +47,9 @@ def no_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training sequences: their token ids, and the pieces of documents that these come from."""
-    pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The training sequences: their token ids (two bytes each, which the vocabulary of 49,000 entries fits),
+    and the pieces of documents that these come from."""
+    pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), id_bytes=2)
     return packed_sequences(assign_sequences(pieces))
 
 

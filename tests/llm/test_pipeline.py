@@ -23,8 +23,8 @@ def test_stages(spark, data_root):
         for r in packed.collect():
             at = 0
             for doc, start, length in zip(r.doc_ids, r.starts, r.lengths):
-                found[doc, start, bytes(r.token_ids[4 * at: 4 * (at + length)])] += 1
+                found[doc, start, bytes(r.token_ids[2 * at: 2 * (at + length)])] += 1
                 at += length
-            assert len(r.token_ids) == 4 * at <= 4 * 4096
-        pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+            assert len(r.token_ids) == 2 * at <= 2 * 4096
+        pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), id_bytes=2)
         assert found == Counter((r.doc_id, r.start, bytes(r.token_ids)) for r in pieces.collect())
