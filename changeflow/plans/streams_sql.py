@@ -1,5 +1,6 @@
 """SQL (DuckDB dialect) stating the final results of the streaming jobs."""
 
+from changeflow.plans.changes_sql import FLAT_CTE
 from changeflow.plans.feeds_sql import DEVICES_CTE, EVENTS_CTE
 
 STREAM_CHANGE_COUNTS_HOURLY_SQL = """
@@ -36,3 +37,15 @@ SELECT send_date, model_name, count(*) FROM p GROUP BY ALL
 """
 
 STREAM_DEDUPE_ENVELOPES_SQL = "SELECT DISTINCT * FROM change_envelopes"
+
+ORDER_TOTALS_BY_PACKAGE_SQL = "WITH " + FLAT_CTE + r"""
+, latest AS (
+  SELECT *, snap_image ->> '$.pay_amount' AS paid FROM ided
+  WHERE db = 'shop' AND tbl = 'package_order' AND json_type(snap_image) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY snap_id ORDER BY file_seq DESC, pos DESC, "row" DESC, seq DESC) = 1
+)
+SELECT CAST(snap_image ->> '$.package_id' AS BIGINT) AS package_id, CAST(snap_image ->> '$.status' AS INT) AS status,
+       count(*) AS orders,
+       CAST(sum(CASE WHEN regexp_full_match(paid, '[0-9]+(\.[0-9]{1,2})?') THEN CAST(paid AS DECIMAL(38,2)) ELSE 0 END) AS DECIMAL(38,2)) AS amount
+FROM latest WHERE snap_op <> 'DELETE' GROUP BY 1, 2
+"""
