@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``value`` lines plus the file name and a per-file line number-free id.
+def scan_text_lines(spark: SparkSession, path: str | list[str], line_end: str | None = None) -> DataFrame:
+    """Lines of text files (``value``) with the name of their file and an id.
 
-    ``line_id`` is unique and rises with position inside each file (it is not dense).
+    ``line_id`` is unique and rises with position inside each file (it is not dense).  Lines end with a line
+    feed, a carriage return or both; with ``line_end`` only with that text.  With a line feed as ``line_end``,
+    a carriage return before it is taken off too.
     """
-    return (spark.read.text(path)
-            .withColumn("file_name", F.input_file_name())
-            .withColumn("line_id", F.monotonically_increasing_id()))
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
+    encoded = F.regexp_replace("_metadata.file_name", r"\+", "%2B")  # as in an address, but for the plus sign
+    lines = reader.text(path).select("value", F.url_decode(encoded).alias("file_name"))
+    if line_end == "\n":
+        lines = lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
