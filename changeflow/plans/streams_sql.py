@@ -49,3 +49,12 @@ SELECT CAST(snap_image ->> '$.package_id' AS BIGINT) AS package_id, CAST(snap_im
        CAST(sum(CASE WHEN regexp_full_match(paid, '[0-9]+(\.[0-9]{1,2})?') THEN CAST(paid AS DECIMAL(38,2)) ELSE 0 END) AS DECIMAL(38,2)) AS amount
 FROM latest WHERE snap_op <> 'DELETE' GROUP BY 1, 2
 """
+
+STREAM_DEVICE_QUARANTINE_SQL = r"""
+WITH split AS (
+  SELECT *, regexp_replace(value, ',+$', '') AS kept FROM device_lines
+)
+SELECT line_id, file_name, line_no, value,
+       CASE WHEN kept = '' AND value <> '' THEN 0 ELSE len(string_split(kept, ',')) END AS fields, 'too_few_fields' AS reason
+FROM split WHERE len(string_split(kept, ',')) < 3
+"""

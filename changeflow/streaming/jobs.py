@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from changeflow.functions.cdc import DELETE
 from changeflow.functions.time import ms_to_timestamp, window_start_ms
 from changeflow.operators import envelopes as env
-from changeflow.operators.feeds import parse_device_lines, parse_event_lines, tokens
+from changeflow.operators.feeds import parse_event_lines, split_device_lines, tokens
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.ordered import running_max_before
 from changeflow.plans.changes import LOG_ORDER, registry_typed, split_table_name
 from changeflow.session import run_dir
 from changeflow.sources.tables import registry_schema, stream_table
+from changeflow.streaming.landing import Output, land
 from changeflow.streaming.runner import VersionedTable, changed_rows_sink, complete_sink, fold_sink, newest_rows, run
 
 HOUR_MS = 3_600_000
@@ -45,31 +46,57 @@ def device_model_counts(spark: SparkSession, data_dir: str, out_root: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Reports per (send_date, model) kept up to date; a batch writes only changed counts.
 
-    Malformed lines land in a quarantine folder.
+    The same stream sets malformed lines aside (``device_quarantine``).
+    """
+    root = _device_lines_counted(spark, data_dir, out_root, max_files_per_trigger)
+    return newest_rows(VersionedTable(f"{root}/result"), spark, "send_date STRING, model_name STRING, n BIGINT",
+                       ["send_date", "model_name"])
+
+
+def device_quarantine(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The malformed lines that the stream of ``device_model_counts`` sets aside, with their number of fields."""
+    root = _device_lines_counted(spark, data_dir, out_root, max_files_per_trigger)
+    return spark.read.schema("line_id BIGINT, file_name STRING, line_no INT, value STRING, fields INT, reason STRING") \
+        .parquet(f"{root}/quarantine").drop("batch")
+
+
+def _device_lines_counted(spark: SparkSession, data_dir: str, out_root: str | None, max_files_per_trigger: int | None) -> str:
+    """Count the reports of new lines into ``<root>/result`` and put malformed lines into ``<root>/quarantine``.
+
+    A batch adds its counts to those of the groups it touches and writes only these.
     """
     root = _root(spark, out_root, "stream_device_model_counts")
+    table, keys = VersionedTable(f"{root}/result"), ["send_date", "model_name"]
+    schema = "send_date STRING, model_name STRING, n BIGINT"
+
+    def count(batch: DataFrame, version: int) -> None:
+        lines = split_device_lines(batch).persist()
+        try:
+            lines.where("not _parsed").select("line_id", "file_name", "line_no", "value", F.size("_fields").alias("fields"),
+                                              F.lit("too_few_fields").alias("reason")) \
+                .write.mode("overwrite").parquet(f"{root}/quarantine/batch={version}")
+            counts = lines.where("_parsed").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            before = newest_rows(table, batch.sparkSession, schema, keys, before=version).join(counts.select(*keys), keys, "left_semi")
+            table.write(before.unionByName(counts).groupBy(*keys).agg(F.sum("n").alias("n")), version)
+        finally:
+            lines.unpersist()
+
     lines = stream_table(spark, data_dir, "device_lines", max_files_per_trigger)
-    good, bad = parse_device_lines(lines)
-    counts = good.groupBy("send_date", "model_name").agg(F.count(F.lit(1)).alias("n"))
-    table = VersionedTable(f"{root}/result")
-    run(counts.writeStream.outputMode("update").foreachBatch(changed_rows_sink(table)), f"{root}/checkpoint")
-    run(bad.writeStream.format("parquet").option("path", f"{root}/quarantine"), f"{root}/checkpoint_quarantine")
-    return newest_rows(table, spark, "send_date STRING, model_name STRING, n BIGINT", ["send_date", "model_name"])
+    run(lines.writeStream.foreachBatch(count), f"{root}/checkpoint")
+    return root
 
 
 def dedupe_envelopes(spark: SparkSession, data_dir: str, out_root: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass each change-log record on once: a seq already seen is dropped.
+    """Pass each change-log record on once: a seq already seen is dropped, however late it comes again.
 
-    The seen seqs live in the stream's state store (checkpointed), and the Parquet file
-    sink commits each batch through its own log, so a restart emits no seq twice.  Every
-    seq is remembered: forgetting old ones would drop new records that arrive late.
+    The seen seqs are stored as unbroken runs (``streaming.landing``), which stay few in a long log.
     """
     root = _root(spark, out_root, "stream_dedupe_envelopes")
     rows = stream_table(spark, data_dir, "change_envelopes", max_files_per_trigger)
-    once = rows.dropDuplicates(["seq"])
-    run(once.writeStream.format("parquet").option("path", f"{root}/result"), f"{root}/checkpoint")
-    return spark.read.schema(rows.schema).parquet(f"{root}/result")
+    land(rows, root, {"result": Output(lambda new: new)})
+    return spark.read.schema(rows.schema).parquet(f"{root}/result").select(*rows.columns)
 
 
 def heartbeat_lag(spark: SparkSession, data_dir: str, out_root: str | None = None,

@@ -83,9 +83,10 @@ def changed_rows_sink(table: VersionedTable) -> Callable[[DataFrame, int], None]
     return lambda batch, batch_id: table.write(batch, batch_id)
 
 
-def newest_rows(table: VersionedTable, spark: SparkSession, schema: str, keys: list[str]) -> DataFrame:
-    """What a table of changed rows holds in the end: the row of each key's newest version."""
-    paths = [table.path(v) for v in table.versions(spark)]
+def newest_rows(table: VersionedTable, spark: SparkSession, schema: str, keys: list[str],
+                before: int | None = None) -> DataFrame:
+    """What a table of changed rows holds in the end, or before a version: the row of each key's newest version."""
+    paths = [table.path(v) for v in table.versions(spark) if before is None or v < before]
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(f"{schema}, v BIGINT").option("basePath", table.root).parquet(*paths)

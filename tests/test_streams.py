@@ -134,8 +134,12 @@ def test_capture_streams_lose_and_repeat_nothing_across_restart(spark, data_root
     assert rows_of(package) == rows_of(batch_capture.capture_package_changes(spark, src))
     assert rows_of(tables) == rows_of(batch_capture.capture_by_table(spark, src))
     assert rows_of(topics) == rows_of(batch_capture.topic_records(spark, src))
-    assert rows_of(spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).distinct()) == rows_of(
-        batch_capture.snapshot_end_offset(spark, src).where("db = 'shop' AND tbl = 'package_info'"))
+    # The snapshot of all tables ends with one read, which may be of another table.
+    assert rows_of(spark.read.parquet(os.path.join(roots["package"], "snapshot_end")).drop("batch").distinct()) == rows_of(
+        batch_capture.snapshot_end_offset(spark, src))
+    for root in ("tables", "topics"):  # what is in neither is set aside whole
+        broken = spark.read.parquet(os.path.join(roots[root], "quarantine"))
+        assert {"before", "after", "source"} <= set(broken.columns)
 
 
 def test_live_capture_returns_its_running_queries(spark, small_dir, scratch):
@@ -162,3 +166,53 @@ def test_spark_watermark_windows_match_batch_winners(spark, sf_dir):
     emitted = {(r.type, r.window_start): (r.id, r.duration) for r in jobs.periodic_watermark_longest(spark, sf_dir).collect()}
     batch = {(r.type, r.window_start): (r.id, r.duration) for r in events.tumbling_longest(spark, sf_dir).collect()}
     assert emitted and all(batch[k] == v for k, v in emitted.items())
+
+
+def test_a_batch_that_breaks_off_is_run_again_whole(spark, data_root, scratch, monkeypatch):
+    from changeflow.plans import capture as batch_capture
+    from changeflow.streaming import capture, landing
+    src = os.path.join(data_root, "odd")
+    folder = os.path.join(scratch, "landing")
+    land_rest = _land_in_two_parts(spark, src, folder, "change_envelopes")
+    root = os.path.join(scratch, "job")
+    capture.captured_lines_and_end(spark, folder, root)
+    land_rest()
+
+    def broken(*_):
+        raise RuntimeError("stopped after the outputs were written")
+
+    with monkeypatch.context() as m:
+        m.setattr(landing.SeenValues, "remember", broken)
+        with pytest.raises(Exception, match="stopped after"):
+            capture.captured_lines_and_end(spark, folder, root)
+    got = capture.captured_lines_and_end(spark, folder, root)
+    want = batch_capture.capture_package_changes(spark, src)
+    assert rows_of(got.where("kind = 'line'").select("seq", "value")) == rows_of(want.select("_sec", "value"))
+    ends = batch_capture.snapshot_end_offset(spark, src).select("file", "pos").distinct()
+    assert rows_of(got.where("kind = 'snapshot_end'").select("file", "pos")) == rows_of(ends)
+
+
+def test_seen_values_stay_few_and_late_ones_are_new(spark, scratch):
+    from changeflow.streaming.landing import SeenValues
+    seen = SeenValues(f"{scratch}/seen")
+    batches = [range(0, 5000, 2), range(1, 5000, 2), [7, 7, 9000, -1], [6000, 9000]]
+    known = set()
+    for version, batch in enumerate(batches):
+        new = seen.unseen(spark.createDataFrame([(i, "x") for i in batch], "seq long, text string"), version)
+        assert sorted(r.seq for r in new.collect()) == sorted(set(batch) - known)
+        seen.remember(new, version)
+        known |= set(batch)
+    assert {tuple(r) for r in seen.table.read(spark, seen.schema).collect()} == {
+        (-1, -1, -1), (0, 0, 4095), (1, 4096, 4999), (1, 6000, 6000), (2, 9000, 9000)}
+
+
+def test_malformed_device_lines_are_set_aside_by_the_counting_stream(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    land_rest = _land_in_two_parts(spark, src, folder, "device_lines")
+    jobs.device_quarantine(spark, folder, root)
+    land_rest()
+    set_aside, counted = jobs.device_quarantine(spark, folder, root), jobs.device_model_counts(spark, folder, root)
+    assert_same(set_aside, duck(src), streams_sql.STREAM_DEVICE_QUARANTINE_SQL)
+    lines = spark.read.parquet(os.path.join(src, "device_lines.parquet")).count()
+    assert set_aside.count() + counted.agg(F.sum("n")).first()[0] == lines
