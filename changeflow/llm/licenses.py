@@ -3,8 +3,9 @@
 Every run of two consecutive words of a document is hashed and joined with the positions of the
 same runs in a fixed set of templates.  A hit votes for a diagonal: document position minus template
 position.  A template that stands in the text unbroken puts all its votes on one diagonal; inserted
-or missing words spread them over neighbouring ones, which are merged.  A span is accepted if its
-votes cover enough of the template.  Short phrases must match completely, each place for itself.
+or missing words spread them over neighbouring ones, which are merged around the strongest.  A span is
+accepted if enough of the template stands in it in the template's order.  Short phrases must match
+completely, each place for itself.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution": "cc-by",
 }
-COVERED = 0.6  # of a notice's word pairs
+COVERED = 0.6  # of a notice's word pairs, in order
+DRIFT = 8  # words inserted or missing in a whole notice
 SHIFT = 4  # words inserted or missing between two parts of a notice
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -52,6 +54,15 @@ def _templates(spark: SparkSession) -> DataFrame:
             .select("template", "label", "exact", "pairs", "place", F.xxhash64("one", "two").alias("hash")))
 
 
+def _in_order(places: Column) -> Column:
+    """The length of the longest rising selection of ``places``."""
+    def step(ends: Column, place: Column) -> Column:  # the lowest end of a selection of each length
+        lower = F.filter(ends, lambda end: end < place)
+        return F.concat(lower, F.array(place), F.slice(ends, F.size(lower) + 2, F.size(ends)))
+
+    return F.size(F.aggregate(places, F.array().cast("array<int>"), step))
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, digest, template, label, exact, start, end, score``: accepted spans of ``docs`` (``doc_id``, ``text``).
 
@@ -72,12 +83,16 @@ def license_spans(docs: DataFrame) -> DataFrame:
     first = F.when(F.col("diagonal") - F.lag("diagonal").over(near) <= SHIFT, 0).otherwise(1)
     merged = (votes.where("not exact").withColumn("first", first).withColumn("span", F.sum("first").over(near))
               .groupBy("doc_id", "digest", "template", "label", "exact", "pairs", "span")
-              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
-                   F.min(F.col("diagonal") + F.array_min("places")).cast("long").alias("start"),
-                   (F.max(F.col("diagonal") + F.array_max("places")) + 2).cast("long").alias("end"))
-              .withColumn("score", F.size("places") / F.col("pairs"))
+              .agg(F.max(F.struct(F.size("places").alias("n"), "diagonal")).alias("main"),
+                   F.collect_list(F.struct("diagonal", "places")).alias("lines"))
+              .where(F.aggregate("lines", F.lit(0), lambda n, line: n + F.size(line["places"])) >= COVERED * F.col("pairs")))
+    close = F.filter("lines", lambda line: F.abs(line["diagonal"] - F.col("main.diagonal")) <= DRIFT)
+    hits = F.array_sort(F.flatten(F.transform(close, lambda line: F.transform(line["places"], lambda place: F.struct(
+        (line["diagonal"] + place).alias("at"), place.alias("place"))))))
+    merged = (merged.withColumn("hits", hits).withColumn("score", _in_order(F.col("hits.place")) / F.col("pairs"))
               .where(F.col("score") >= COVERED)
-              .select("doc_id", "digest", "template", "label", "exact", "start", "end", "score"))
+              .select("doc_id", "digest", "template", "label", "exact", F.col("hits")[0]["at"].cast("long").alias("start"),
+                      (F.element_at("hits", -1)["at"] + 2).cast("long").alias("end"), "score"))
     return exact.unionByName(merged)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from changeflow.llm.decontamination import benchmark_passages, without_benchmark_passages
-from changeflow.llm.licenses import license_report
+from changeflow.llm.licenses import NOTICES, license_report
 from changeflow.llm.secret_scan import KINDS, find_secrets, redacted, scan_unseen, secrets_in
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
@@ -69,11 +69,15 @@ def test_redaction_covers_overlapping_spans(spark):
 
 def test_licenses(spark):
     notice = "Redistribution and use, in source and BINARY forms with or without any modification are permitted"
-    docs = [(1, "The MIT License. mit-license! GNU General Public License"), (2, notice), (3, None), (4, "mit"),
+    gpl = next(text for text, label in NOTICES.items() if label == "gpl").split()
+    backwards = " ".join(f"{one} {two} filler" for one, two in reversed(list(zip(gpl, gpl[1:]))))
+    docs = [(1, "The MIT License. mit-license! GNU General Public License"), (2, notice), (3, None), (4, "mit"), (5, backwards),
+            (6, f"{notice} filler " * 2000), (7, ""),
             (None, "Apache License"), (1, "Apache License"), (1, "Apache License")]
     got = license_report(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted([tuple(r)[:-1] for r in got], key=str) == sorted([
         (1, 9, 3, 1, 6, "gpl,mit", "gpl,mit"), (2, 15, 0, None, None, "", "bsd"), (3, 0, 0, None, None, "", ""),
-        (4, 1, 0, None, None, "", ""), (None, 2, 1, 0, 0, "apache", "apache"),
+        (4, 1, 0, None, None, "", ""), (5, 3 * (len(gpl) - 1), 0, None, None, "", ""),
+        (6, 32_000, 0, None, None, "", "bsd"), (7, 0, 0, None, None, "", ""), (None, 2, 1, 0, 0, "apache", "apache"),
         (1, 2, 1, 0, 0, "apache", "apache"), (1, 2, 1, 0, 0, "apache", "apache")], key=str)
     assert all(0 <= r.score <= 1 for r in got)
