@@ -87,6 +87,39 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         "row.*", F.coalesce("findings", F.array().cast(known.schema["findings"].dataType)).alias("findings"))
 
 
+def scan_versions(versions: DataFrame, folder: str) -> DataFrame:
+    """Record this run's ``versions`` (``path``, ``text``) in ``folder`` and return what is known of all paths.
+
+    ``<folder>/ledger`` keeps the findings of every content under every version of the rules, and
+    ``<folder>/paths`` which path has held which content, and since which run.  Only contents that the
+    ledger lacks for the current rules are scanned, so texts are not needed again unless the rules change.
+    Returned are ``path, blob, first_seen, current`` (whether this run's versions hold it) and ``findings``
+    for each content with secrets that a path holds or has held.  A content that is gone and was only scanned
+    under older rules keeps those findings.  NULL texts are no versions.
+    A run that failed half-way is simply run again: what it recorded is not recorded twice.
+    """
+    spark = versions.sparkSession
+
+    def stored(name: str, schema: str) -> DataFrame:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return spark.read.schema(schema).parquet(f"{folder}/{name}") if there else spark.createDataFrame([], schema)
+
+    versions = versions.where("text is not null").select("path", "text")
+    scan_unseen(versions, stored("ledger", LEDGER)).write.mode("append").parquet(f"{folder}/ledger")
+
+    schema = f"path {versions.schema['path'].dataType.simpleString()}, blob binary, first_seen timestamp"
+    now = written(versions.select("path", F.unhex(F.sha2("text", 256)).alias("blob")).distinct(), "versions")
+    same = ["path", "blob"]
+    now.join(stored("paths", schema).select(*same), same, "left_anti").withColumn("first_seen", F.current_timestamp()) \
+        .write.mode("append").parquet(f"{folder}/paths")
+    found = (stored("ledger", LEDGER).groupBy("blob")
+             .agg(F.max_by("findings", F.col("rules") == RULE_VERSION).alias("findings")).where("size(findings) > 0"))
+    return (stored("paths", schema).join(found.select("blob", "findings"), "blob")
+            .join(now.withColumn("current", F.lit(True)), same, "left")
+            .select("path", "blob", "first_seen", F.coalesce("current", F.lit(False)).alias("current"), "findings"))
+
+
 def redacted(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     """``text`` with every stretch covered by ``findings`` (sorted by start) replaced by ``mark``."""
     state = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))

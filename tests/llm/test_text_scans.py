@@ -1,7 +1,10 @@
 """Benchmark passages, secrets and licenses in small made-up texts."""
 
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 
+from changeflow.llm import secret_scan
 from changeflow.llm.decontamination import benchmark_passages, without_benchmark_passages
 from changeflow.llm.licenses import NOTICES, license_report
 from changeflow.llm.secret_scan import KINDS, find_secrets, redacted, scan_unseen, secrets_in
@@ -43,6 +46,25 @@ def test_secrets_once_per_content(spark):
     assert find_secrets(later, ledger).where("size(findings) > 0").count() == 2
 
 
+def test_later_runs_scan_only_new_contents(spark, scratch):
+    def run(*rows):
+        found = secret_scan.scan_versions(spark.createDataFrame(rows, "path string, text string"), scratch)
+        return {(r.path, r.current, len(r.findings)) for r in found.collect()}
+
+    def scanned():
+        return spark.read.parquet(f"{scratch}/ledger").count()
+
+    # A content that older rules found clean is scanned again.
+    old = spark.createDataFrame([(sha256(SECRET.encode()).digest(), "older rules", [])], secret_scan.LEDGER)
+    old.write.parquet(f"{scratch}/ledger")
+    assert run(("a", SECRET), ("b", SECRET), ("c", "clean"), ("d", None)) == {("a", True, 3), ("b", True, 3)} and scanned() == 3
+    # a was cleaned, b was deleted, and e is a copy of what a held.
+    later = ("a", "clean"), ("c", "token=abcdef"), ("e", SECRET)
+    want = {("a", False, 3), ("b", False, 3), ("c", True, 1), ("e", True, 3)}
+    assert run(*later) == want and scanned() == 4
+    assert run(*later) == want and scanned() == 4
+
+
 def test_private_keys_are_found_whole():
     body = "MIIEow/IBAAKCAQEA+\nq83vEjRWeJA=\n"  # made up, like all keys here
     headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
