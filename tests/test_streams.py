@@ -216,3 +216,21 @@ def test_malformed_device_lines_are_set_aside_by_the_counting_stream(spark, data
     assert_same(set_aside, duck(src), streams_sql.STREAM_DEVICE_QUARANTINE_SQL)
     lines = spark.read.parquet(os.path.join(src, "device_lines.parquet")).count()
     assert set_aside.count() + counted.agg(F.sum("n")).first()[0] == lines
+
+
+def test_captured_files_roll_by_rows_and_by_batch(spark, data_root, scratch):
+    from changeflow.streaming import capture
+    src = os.path.join(data_root, "odd")
+    folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    land_rest = _land_change_log(spark, src, folder)
+    capture.capture_by_table(spark, folder, out_root=root, max_records_per_file=50)
+    land_rest()
+    landed = capture.capture_by_table(spark, folder, out_root=root, max_records_per_file=50).count()
+    sizes = {}
+    for path, _, names in os.walk(f"{root}/tables"):
+        for name in names:
+            if name.startswith("part-"):
+                with open(os.path.join(path, name), encoding="utf-8") as f:
+                    sizes[os.path.join(path, name)] = sum(1 for _ in f)
+    assert sum(sizes.values()) == landed and max(sizes.values()) == 50
+    assert {p.split("batch=")[1][0] for p in sizes} == {"0", "1"}
